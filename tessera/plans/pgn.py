@@ -31,8 +31,12 @@ MAX_PLIES = 399
 
 
 def archive_month(name):
-    """``YYYY-MM`` of an archive: the last such text in its name or path."""
-    return F.nullif(F.regexp_extract(name, r".*(\d{4}-\d{2})", 1), F.lit(""))
+    """``YYYY-MM`` of an archive: the one just before ``.pgn`` in its name or path (so a
+    generated part-file name can never be taken for it), else the last such text."""
+    return F.coalesce(
+        F.nullif(F.regexp_extract(name, r".*(\d{4}-\d{2})\.pgn", 1), F.lit("")),
+        F.nullif(F.regexp_extract(name, r".*(\d{4}-\d{2})", 1), F.lit("")),
+    )
 
 
 def eval_games(records: DataFrame) -> DataFrame:
@@ -52,10 +56,8 @@ def eval_coverage(records: DataFrame) -> DataFrame:
 
 def _clean(records: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("record"), "\r", "")
-    return records.select(
-        text.alias("__text"),
-        archive_month(F.col("archive")).alias("month"),
-    )
+    month = F.col("month") if "month" in records.columns else archive_month(F.col("archive"))
+    return records.select(text.alias("__text"), month.alias("month"))
 
 
 def parse_games(records: DataFrame) -> DataFrame:
@@ -140,40 +142,46 @@ def chess_keys(games: DataFrame, moves: DataFrame) -> DataFrame:
 def ingest_archives(spark: SparkSession, template: str, first: str, last: str, out_root: str,
                     csv_rows_per_file: int | None = 10_000) -> DataFrame:
     """The archive job: read the monthly archives ``template.format(month=YYYY-MM)`` from
-    ``first`` to ``last`` (compressed text is fine), keep evaluated games and write
-    ``games`` and ``moves`` partitioned by month below ``out_root``, replacing only the
-    months read. With ``csv_rows_per_file`` the same rows are also written as CSV files of
-    at most that many rows (``games_csv``, ``moves_csv``).
-
-    The evaluated records are landed once and both tables are parsed from that copy, so
-    each archive is decompressed a single time. Returns, per month read, the rows now
-    stored for it in ``games`` and ``moves``.
+    ``first`` to ``last`` (compressed text is fine; months without an archive are skipped),
+    keep evaluated games and write ``games`` and ``moves`` partitioned by month below
+    ``out_root``, replacing only the months read. With ``csv_rows_per_file`` the same rows
+    are also written as CSV files of at most that many rows (``games_csv``, ``moves_csv``).
+
+    The archives are decompressed once: that single scan stages one small row per game
+    (its month and, for evaluated games only, its text); both tables are parsed from the
+    staged copy. Returns, per month with records, the rows stored in ``games`` and
+    ``moves`` for it.
     """
-    root = out_root.rstrip("/")
-    paths = [template.format(month=m) for m in month_range(first, last)]
-    raw = spark.read.option("lineSep", RECORD_START).text(paths)
+    months = month_range(first, last)
+    path = template.format(month="{" + ",".join(months) + "}")
+    raw = spark.read.option("lineSep", RECORD_START).text(path)
     records = raw.where(F.length(F.trim("value")) > 0).select(
         F.col("_metadata.file_path").alias("archive"),
         F.concat(F.lit(RECORD_START), F.col("value")).alias("record"),
     )
-    return ingest_records(eval_games(records), root, csv_rows_per_file)
-
-
-def ingest_records(evaluated: DataFrame, root: str, csv_rows_per_file: int | None = 10_000) -> DataFrame:
-    """Parse evaluated records (``archive``, ``record``) into ``games`` and ``moves`` under
-    ``root``; see ``ingest_archives``."""
-    spark = evaluated.sparkSession
-    staged = f"{root}/_records"
-    evaluated.select("archive", "record").write.mode("overwrite").parquet(staged)
-    records = spark.read.parquet(staged)
-    games = parse_games(records)
-    moves = parse_moves(records)
+    return ingest_records(records, out_root, csv_rows_per_file)
+
+
+def ingest_records(records: DataFrame, root: str, csv_rows_per_file: int | None = 10_000) -> DataFrame:
+    """Parse records (``archive``, ``record``) into ``games`` and ``moves`` under ``root``;
+    see ``ingest_archives``."""
+    spark = records.sparkSession
+    root = root.rstrip("/")
+    staged_path = f"{root}/_records"
+    has_eval = F.col("record").contains("%eval")
+    (records.select("archive", archive_month(F.col("archive")).alias("month"),
+                    F.when(has_eval, F.col("record")).alias("record"))
+     .write.mode("overwrite").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
+    evaluated = staged.where(F.col("record").isNotNull())
+    games = parse_games(evaluated)
+    moves = parse_moves(evaluated)
     replace_partitions(games, f"{root}/games", "month")
     replace_partitions(moves, f"{root}/moves", "month")
     if csv_rows_per_file:
         write_csv(games, f"{root}/games_csv", rows_per_file=csv_rows_per_file, partition_by="month")
         write_csv(moves, f"{root}/moves_csv", rows_per_file=csv_rows_per_file, partition_by="month")
-    months = records.select(archive_month(F.col("archive")).alias("month")).distinct()
+    months = staged.select("month").distinct()
     stored_games = spark.read.parquet(f"{root}/games").join(months, "month", "left_semi")
     stored_moves = spark.read.parquet(f"{root}/moves").join(months, "month", "left_semi")
     g = stored_games.groupBy("month").agg(F.count(F.lit(1)).alias("games"))

@@ -4,7 +4,7 @@ registered as views under their own names."""
 _RECORDS = r"""
 ev AS (
   SELECT record_id, archive, replace(record, chr(13), '') AS text,
-         nullif(regexp_extract(archive, '.*(\d{4}-\d{2})', 1), '') AS month
+         coalesce(nullif(regexp_extract(archive, '.*(\d{4}-\d{2})\.pgn', 1), ''), nullif(regexp_extract(archive, '.*(\d{4}-\d{2})', 1), '')) AS month
   FROM pgn_records WHERE contains(record, '%eval')
 ), hd AS (
   SELECT *, split_part(text, chr(10) || chr(10), 1) AS header FROM ev
@@ -57,7 +57,7 @@ _MOVES = _RECORDS + f""", bodies AS (
 EVAL_GAMES_SQL = "SELECT record_id, archive, record FROM pgn_records WHERE contains(record, '%eval')"
 
 EVAL_COVERAGE_SQL = r"""
-SELECT nullif(regexp_extract(archive, '.*(\d{4}-\d{2})', 1), '') AS month, count(*) AS games,
+SELECT coalesce(nullif(regexp_extract(archive, '.*(\d{4}-\d{2})\.pgn', 1), ''), nullif(regexp_extract(archive, '.*(\d{4}-\d{2})', 1), '')) AS month, count(*) AS games,
        count(*) FILTER (WHERE contains(record, '%eval')) AS eval_games,
        count(*) FILTER (WHERE contains(record, '%eval')) / count(*) AS eval_share
 FROM pgn_records GROUP BY 1"""

@@ -31,6 +31,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(SALES_SCHEMA)
         .option("header", "true").option("enforceSchema", "true")
         .option("dateFormat", "yyyy-MM-dd").option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,19 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Intermediate tables that cut lineage are written below it, so that a lost
-    executor never forces a recomputation from the raw input.
+    Intermediate tables that cut lineage are written below it, so that a lost executor
+    never forces a recomputation from the raw input. When the setting is absent, a
+    cluster session falls back to a folder below its (shared) warehouse directory, and
+    only a single-machine ``local`` session takes a fresh local scratch folder, which
+    then also becomes its checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        if spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="tessera-")
+            spark.sparkContext.setCheckpointDir(root)
+        else:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tessera_work"
     return root.rstrip("/")
 
 
