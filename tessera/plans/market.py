@@ -32,7 +32,7 @@ from tessera.operators.dedup import keep_first, keep_one
 from tessera.operators.windows import trailing_mean
 from tessera.plans.tables import table
 from tessera.session import work_path
-from tessera.sources.files import replace_partitions, write_partitioned
+from tessera.sources.files import replace_partitions, spread, write_partitioned
 
 PRICE = DecimalType(18, 6)
 
@@ -124,7 +124,7 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
     quote_ok = ((F.col("rec_type") == "Q") & common & F.col("bid_pr").isNotNull() & F.col("bid_size").isNotNull()
                 & F.col("ask_pr").isNotNull() & F.col("ask_size").isNotNull())
     good = F.coalesce(trade_ok | quote_ok, F.lit(False))
-    return fields.select(
+    event = F.struct(
         *[F.when(good, F.col(n)).alias(n) for n in
           ("trade_dt", "rec_type", "symbol", "exchange", "event_tm", "event_seq_nb", "arrival_tm")],
         F.when(trade_ok, F.col("trade_pr")).alias("trade_pr"),
@@ -132,6 +132,10 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
         F.when(good, F.col("rec_type")).otherwise(F.lit("B")).alias("partition"),
         F.when(~good, F.col("__text")).alias("meta_data"),
     )
+    # The one-row ``inline`` is an optimizer barrier: a later filter (say, on partition)
+    # stays above it instead of being inlined into the parsing expressions, so every line
+    # is decoded exactly once however the events are used.
+    return fields.select(F.inline(F.array(event)))
 
 
 def clean_trades(events: DataFrame) -> DataFrame:
@@ -245,7 +249,7 @@ def _schema(columns: Sequence[str]) -> StructType:
 # Reports over the input tables -------------------------------------------------------
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_feed_lines(table(spark, tables_dir, "tick_lines"))
+    return parse_feed_lines(spread(table(spark, tables_dir, "tick_lines")))
 
 
 def tick_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,4 +299,4 @@ def quote_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def end_of_day_quotes(spark: SparkSession, tables_dir: str, dates: Sequence[str] | None = None) -> DataFrame:
     """The whole daily job over the feed lines, landing below the working folder."""
-    return end_of_day(table(spark, tables_dir, "tick_lines"), work_path(spark, "end_of_day"), dates)
+    return end_of_day(spread(table(spark, tables_dir, "tick_lines")), work_path(spark, "end_of_day"), dates)

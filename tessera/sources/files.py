@@ -60,3 +60,14 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int | None = None, header
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.csv(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores before
+    CPU-heavy row work (text parsing). A large input already has many splits and is left
+    alone, so raw text is never shuffled at scale; only small inputs pay the cheap
+    round-robin exchange."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
