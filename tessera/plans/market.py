@@ -252,6 +252,14 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_feed_lines(spread(table(spark, tables_dir, "tick_lines")))
 
 
+def _landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events parsed once and landed by record type, for reports that read both trades and
+    quotes: each branch then reads only its own partition instead of re-parsing."""
+    out = work_path(spark, "tick_events")
+    write_partitioned(_events(spark, tables_dir), out, "partition")
+    return spark.read.schema(EVENT_SCHEMA).parquet(out)
+
+
 def tick_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every feed line, land the events partitioned by record type (T, Q, B) and
     return the landed table."""
@@ -286,13 +294,13 @@ def prior_day_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed quote with the latest strictly earlier trade and its moving average."""
-    events = _events(spark, tables_dir)
+    events = _landed_events(spark, tables_dir)
     return enrich_quotes(land_quotes(events), moving_average(clean_trades(events)))
 
 
 def quote_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched quotes with their movement against the prior close."""
-    events = _events(spark, tables_dir)
+    events = _landed_events(spark, tables_dir)
     trades = clean_trades(events)
     return add_movement(enrich_quotes(land_quotes(events), moving_average(trades)), prior_closes(trades))
 
