@@ -17,7 +17,7 @@ from tessera.functions.text import collapse_ws, tag_value
 from tessera.operators.relational import key_violations
 from tessera.plans.tables import table
 from tessera.sources.files import replace_partitions, write_csv
-from tessera.sources.text import month_range
+from tessera.sources.text import read_months
 
 GAME_COLUMNS = ["game_type", "game_id", "utc_date", "utc_time", "white", "black", "result",
                 "white_elo", "black_elo", "termination", "month"]
@@ -152,13 +152,7 @@ def ingest_archives(spark: SparkSession, template: str, first: str, last: str, o
     staged copy. Returns, per month with records, the rows stored in ``games`` and
     ``moves`` for it.
     """
-    months = month_range(first, last)
-    path = template.format(month="{" + ",".join(months) + "}")
-    raw = spark.read.option("lineSep", RECORD_START).text(path)
-    records = raw.where(F.length(F.trim("value")) > 0).select(
-        F.col("_metadata.file_path").alias("archive"),
-        F.concat(F.lit(RECORD_START), F.col("value")).alias("record"),
-    )
+    records = read_months(spark, template, first, last, RECORD_START)
     return ingest_records(records, out_root, csv_rows_per_file)
 
 
@@ -169,8 +163,8 @@ def ingest_records(records: DataFrame, root: str, csv_rows_per_file: int | None
     root = root.rstrip("/")
     staged_path = f"{root}/_records"
     has_eval = F.col("record").contains("%eval")
-    (records.select("archive", archive_month(F.col("archive")).alias("month"),
-                    F.when(has_eval, F.col("record")).alias("record"))
+    month = F.col("month") if "month" in records.columns else archive_month(F.col("archive"))
+    (records.select("archive", month.alias("month"), F.when(has_eval, F.col("record")).alias("record"))
      .write.mode("overwrite").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
     evaluated = staged.where(F.col("record").isNotNull())

@@ -8,7 +8,9 @@ listing files on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -68,24 +70,27 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
-def month_of(name: Column) -> Column:
-    """The ``YYYY-MM`` found in an archive or file name, NULL when there is none."""
-    return F.nullif(F.regexp_extract(name, r"(\d{4}-\d{2})", 1), F.lit(""))
+def _month_pattern(template: str) -> str:
+    """Regex that finds the month where ``{month}`` sits in a path built from ``template``:
+    the month followed by the template's text up to the next folder separator."""
+    after = template.split("{month}", 1)[1].split("/", 1)[0]
+    return r".*(\d{4}-\d{2})" + (re.escape(after) if after else r"(?:/|$)")
 
 
 def read_months(spark: SparkSession, template: str, first: str, last: str,
                 start: str = '[Event "') -> DataFrame:
     """Records of the monthly archives ``template.format(month=...)`` from ``first`` to
-    ``last`` inclusive, tagged with ``month``. One multi-path scan, not one job per month."""
-    paths = [template.format(month=m) for m in month_range(first, last)]
-    if not paths:
+    ``last`` inclusive, tagged with ``month``. One scan over a glob of the months, so a
+    month without an archive is simply absent rather than an error."""
+    months = month_range(first, last)
+    if not months:
         raise ValueError(f"empty month range {first}..{last}")
-    df = spark.read.option("lineSep", start).text(paths)
+    df = spark.read.option("lineSep", start).text(template.format(month="{" + ",".join(months) + "}"))
     return (
         df.where(F.length(F.trim("value")) > 0)
         .select(
-            F.col("_metadata.file_name").alias("archive"),
+            F.col("_metadata.file_path").alias("archive"),
             F.concat(F.lit(start), F.col("value")).alias("record"),
         )
-        .withColumn("month", month_of(F.col("archive")))
+        .withColumn("month", F.nullif(F.regexp_extract(F.col("archive"), _month_pattern(template), 1), F.lit("")))
     )
