@@ -72,7 +72,8 @@ JSON_FIELDS = StructType([StructField(k, StringType()) for k in (
 )])
 
 
-def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col: str = "line") -> DataFrame:
+def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col: str = "line",
+                     keep_source: bool = False) -> DataFrame:
     """Feed lines (``file_col``, ``line_col``) to the 14-column event table.
 
     Lines of files under ``feeds/csv/`` are comma-separated: 0 trade_dt, 1 arrival_tm,
@@ -92,6 +93,7 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
     is_json = path.rlike(r"(^|/)feeds/json/")
     # Decode once per line (CSV lines are never handed to the JSON parser and vice versa).
     decoded = lines.select(
+        path.alias("__source"),
         text.alias("__text"),
         F.when(is_csv, F.split(text, ",", -1)).alias("__c"),
         F.when(is_json, F.from_json(text, JSON_FIELDS)).alias("__j"),
@@ -103,7 +105,7 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
         return F.coalesce(F.get(c, F.lit(pos)), j[key])
 
     fields = decoded.select(
-        "__text",
+        "__source", "__text",
         strict_date(pick(0, "trade_dt")).alias("trade_dt"),
         strict_timestamp(pick(1, "file_tm")).alias("arrival_tm"),
         pick(2, "event_type").alias("rec_type"),
@@ -131,6 +133,7 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
         *[F.when(quote_ok, F.col(n)).alias(n) for n in ("bid_pr", "bid_size", "ask_pr", "ask_size")],
         F.when(good, F.col("rec_type")).otherwise(F.lit("B")).alias("partition"),
         F.when(~good, F.col("__text")).alias("meta_data"),
+        *([F.col("__source").alias("source_file")] if keep_source else []),
     )
     # The one-row ``inline`` is an optimizer barrier: a later filter (say, on partition)
     # stays above it instead of being inlined into the parsing expressions, so every line
@@ -138,6 +141,18 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
     return fields.select(F.inline(F.array(event)))
 
 
+def quarantine_by_file(lines: DataFrame) -> DataFrame:
+    """Per feed file: lines read, trades, quotes, quarantined lines and their share. A
+    broken or truncated delivery shows up as a file with a high ``bad_share``."""
+    events = parse_feed_lines(lines, keep_source=True)
+    return events.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("partition") == "T").alias("trades"),
+        F.count_if(F.col("partition") == "Q").alias("quotes"),
+        F.count_if(F.col("partition") == "B").alias("bad"),
+    ).withColumn("bad_share", F.col("bad") / F.col("lines"))
+
+
 def clean_trades(events: DataFrame) -> DataFrame:
     """Trades without re-deliveries: per event key, every row with the earliest arrival."""
     trades = events.where(F.col("partition") == "T").select(*TRADE_COLUMNS)
@@ -268,6 +283,11 @@ def tick_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(out).select(*EVENT_COLUMNS)
 
 
+def tick_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each feed file were quarantined."""
+    return quarantine_by_file(spread(table(spark, tables_dir, "tick_lines")))
+
+
 def trade_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned trades, landed by trade day and returned from storage."""
     out = work_path(spark, "trades")

@@ -4,18 +4,18 @@ tables registered as views under their own names. Used to check the Spark jobs."
 # Feed lines to typed events, with the exact-form rules of parse_feed_lines.
 _EVENTS = r"""
 src AS (
-  SELECT regexp_replace(line, '\r$', '') AS text,
+  SELECT source_file, regexp_replace(line, '\r$', '') AS text,
          regexp_matches(source_file, '(^|/)feeds/csv/') AS is_csv,
          regexp_matches(source_file, '(^|/)feeds/json/') AS is_json
   FROM tick_lines
 ), dec AS (
-  SELECT text,
+  SELECT source_file, text,
          CASE WHEN is_csv THEN string_split(text, ',') END AS c,
          CASE WHEN is_json AND json_valid(text) AND json_type(text) = 'OBJECT'
                    AND NOT regexp_matches(text, ',\s*[}\]]') THEN text END AS j
   FROM src
 ), raw AS (
-  SELECT text,
+  SELECT source_file, text,
     coalesce(c[1], json_extract_string(j, '$.trade_dt')) AS s_dt,
     coalesce(c[2], json_extract_string(j, '$.file_tm')) AS s_arr,
     coalesce(c[3], json_extract_string(j, '$.event_type')) AS rec_type,
@@ -30,7 +30,7 @@ src AS (
     coalesce(c[11], json_extract_string(j, '$.ask_size')) AS s_as
   FROM dec
 ), typed AS (
-  SELECT text, rec_type, symbol, exchange,
+  SELECT source_file, text, rec_type, symbol, exchange,
     CASE WHEN regexp_full_match(s_dt, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(s_dt AS DATE) END AS trade_dt,
     CASE WHEN regexp_full_match(s_arr, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}') THEN TRY_CAST(s_arr AS TIMESTAMP) END AS arrival_tm,
     CASE WHEN regexp_full_match(s_tm, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}') THEN TRY_CAST(s_tm AS TIMESTAMP) END AS event_tm,
@@ -67,7 +67,8 @@ src AS (
     CASE WHEN q_ok THEN ask_pr END AS ask_pr,
     CASE WHEN q_ok THEN ask_size END AS ask_size,
     CASE WHEN t_ok OR q_ok THEN rec_type ELSE 'B' END AS partition,
-    CASE WHEN t_ok OR q_ok THEN NULL ELSE text END AS meta_data
+    CASE WHEN t_ok OR q_ok THEN NULL ELSE text END AS meta_data,
+    source_file
   FROM judged
 )"""
 
@@ -110,7 +111,11 @@ _REDUCED = r""", reduced AS (
           ORDER BY arrival_tm, bid_pr DESC, ask_pr DESC, bid_size DESC, ask_size DESC) = 1
 )"""
 
-TICK_EVENTS_SQL = "WITH " + _EVENTS + " SELECT * FROM events"
+TICK_EVENTS_SQL = "WITH " + _EVENTS + " SELECT * EXCLUDE (source_file) FROM events"
+QUARANTINE_SQL = "WITH " + _EVENTS + """ SELECT source_file, count(*) AS lines,
+  count(*) FILTER (WHERE partition = 'T') AS trades, count(*) FILTER (WHERE partition = 'Q') AS quotes,
+  count(*) FILTER (WHERE partition = 'B') AS bad, (count(*) FILTER (WHERE partition = 'B')) / count(*) AS bad_share
+  FROM events GROUP BY source_file"""
 CLEAN_TRADES_SQL = "WITH " + _TRADES + " SELECT * FROM trades"
 QUOTE_LANDING_SQL = "WITH " + _TRADES + " SELECT * FROM quotes"
 MOVING_AVERAGE_SQL = "WITH " + _TRADES + " SELECT * FROM averaged"

@@ -19,6 +19,7 @@ CASES = [
     ("quote_enrichment", market_sql.QUOTE_ENRICHMENT_SQL),
     ("quote_movement", market_sql.QUOTE_MOVEMENT_SQL),
     ("end_of_day_quotes", market_sql.END_OF_DAY_SQL),
+    ("tick_quarantine_summary", market_sql.QUARANTINE_SQL),
 ]
 
 
