@@ -104,7 +104,7 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
     def pick(pos: int, key: str):
         return F.coalesce(F.get(c, F.lit(pos)), j[key])
 
-    fields = decoded.select(
+    typed = F.struct(
         "__source", "__text",
         strict_date(pick(0, "trade_dt")).alias("trade_dt"),
         strict_timestamp(pick(1, "file_tm")).alias("arrival_tm"),
@@ -119,13 +119,23 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
         strict_decimal(pick(9, "ask_pr")).alias("ask_pr"),
         strict_int(pick(10, "ask_size")).alias("ask_size"),
     )
+    # A second operator boundary: typing and judging each get their own generated method,
+    # which keeps both small enough for the JVM to compile.
+    fields = decoded.select(F.inline(F.array(typed)))
     common = F.lit(True)
     for name in ("trade_dt", "arrival_tm", "symbol", "event_tm", "event_seq_nb", "exchange"):
         common = common & F.col(name).isNotNull()
     trade_ok = (F.col("rec_type") == "T") & common & F.col("trade_pr").isNotNull()
     quote_ok = ((F.col("rec_type") == "Q") & common & F.col("bid_pr").isNotNull() & F.col("bid_size").isNotNull()
                 & F.col("ask_pr").isNotNull() & F.col("ask_size").isNotNull())
-    good = F.coalesce(trade_ok | quote_ok, F.lit(False))
+    # The verdicts are plain columns, computed once per line; the output below only
+    # refers to them.
+    judged = fields.select(
+        "*",
+        F.coalesce(trade_ok, F.lit(False)).alias("__t_ok"),
+        F.coalesce(quote_ok, F.lit(False)).alias("__q_ok"),
+    ).withColumn("__good", F.col("__t_ok") | F.col("__q_ok"))
+    good, trade_ok, quote_ok = F.col("__good"), F.col("__t_ok"), F.col("__q_ok")
     event = F.struct(
         *[F.when(good, F.col(n)).alias(n) for n in
           ("trade_dt", "rec_type", "symbol", "exchange", "event_tm", "event_seq_nb", "arrival_tm")],
@@ -138,7 +148,7 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
     # The one-row ``inline`` is an optimizer barrier: a later filter (say, on partition)
     # stays above it instead of being inlined into the parsing expressions, so every line
     # is decoded exactly once however the events are used.
-    return fields.select(F.inline(F.array(event)))
+    return judged.select(F.inline(F.array(event)))
 
 
 def quarantine_by_file(lines: DataFrame) -> DataFrame:
@@ -217,8 +227,8 @@ def end_of_day(lines: DataFrame, out_root: str, dates: Sequence[str] | None = No
                span_minutes: int = 30, bucket_minutes: int | None = 60) -> DataFrame:
     """The daily market job: raw feed lines to the enriched-quote table.
 
-    Lands ``events`` (by record type), ``trades`` and ``quotes`` (by day) and
-    ``quote_movement`` (by day) below ``out_root``; each landed table is read back, which
+    Lands ``events`` (by record type), ``trades``, ``quotes`` and ``trade_averages`` (by
+    day) and ``quote_movement`` (by day) below ``out_root``; each landed table is read back, which
     also cuts the lineage, so a lost executor re-reads a table instead of re-parsing feeds.
     Output partitions are replaced one day at a time, so rerunning a day reproduces it and
     leaves other days alone. ``dates`` (``yyyy-MM-dd``) selects the processing days, by
@@ -242,7 +252,12 @@ def end_of_day(lines: DataFrame, out_root: str, dates: Sequence[str] | None = No
     else:
         day_trades = eve_trades = trades
 
-    averaged = moving_average(day_trades, span_minutes, bucket_minutes)
+    # The averages are landed too: the as-of join reads its trade side twice (per-bucket
+    # summary and main pass), and a stored table makes the second read a plain scan.
+    replace_partitions(moving_average(day_trades, span_minutes, bucket_minutes), f"{root}/trade_averages", "trade_dt")
+    averaged = spark.read.schema(_schema(AVERAGE_COLUMNS)).parquet(f"{root}/trade_averages")
+    if dates:
+        averaged = averaged.where(F.col("trade_dt").isin(*days))
     enriched = enrich_quotes(reduce_quotes(quotes), averaged, bucket_minutes)
     result = add_movement(enriched, prior_closes(eve_trades))
     replace_partitions(result, f"{root}/quote_movement", "trade_dt")
