@@ -54,3 +54,22 @@ def work_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the working root for one table of one run."""
     return f"{work_root(spark)}/tessera/{name}/{uuid.uuid4().hex}"
+
+
+def sizing_conf(input_bytes: int, cores: int, shuffle_partition_bytes: int = 512 << 20,
+                scan_partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+    """Partition settings for a job that reads about ``input_bytes`` on ``cores`` cores.
+
+    Shuffles start with one partition per ``shuffle_partition_bytes`` of input (at least
+    three waves of tasks, at most ``max_partitions``) so that no reducer has to hold or
+    spill far more than its share; adaptive execution then coalesces partitions that turn
+    out small and splits skewed ones. Scans read ``scan_partition_bytes`` per task.
+    """
+    wanted = -(-int(input_bytes) // shuffle_partition_bytes)
+    n = max(cores * 3, min(max_partitions, wanted))
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(scan_partition_bytes),
+    }
