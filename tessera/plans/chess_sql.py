@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the chess reports over ``chess_games`` and
+"""Result SQL (DuckDB dialect) for the chess reports over ``chess_games`` and
 ``chess_moves``."""
 
 _BASE = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each market report returns, over the input
+"""Result SQL (DuckDB dialect) stating what each market report returns, over the input
 tables registered as views under their own names. Used to check the Spark jobs."""
 
 # Feed lines to typed events, with the exact-form rules of parse_feed_lines.

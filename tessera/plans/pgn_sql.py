@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the archive parsing reports, over the input tables
+"""Result SQL (DuckDB dialect) for the archive parsing reports, over the input tables
 registered as views under their own names."""
 
 _RECORDS = r"""

@@ -31,7 +31,7 @@ def answers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answers_by_month(table(spark, tables_dir, "questions"), table(spark, tables_dir, "answers"))
 
 
-# Reference SQL (DuckDB dialect): the left join first, then the count per month.
+# Result SQL (DuckDB dialect): the left join first, then the count per month.
 ANSWERS_PER_MONTH_SQL = """
 SELECT q.question_id, q.creation_date, q.title, CAST(date_trunc('month', a.creation_date) AS TIMESTAMP) AS month,
   count(*) AS count, count(a.answer_id) AS answer_count

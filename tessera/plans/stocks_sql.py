@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stock price reports."""
+"""Result SQL (DuckDB dialect) for the stock price reports."""
 
 _COLS = ["open", "high", "low", "close", "volume", "adj_close"]
 

@@ -23,7 +23,7 @@ def failure_count(spark: SparkSession, tables_dir: str, needle: str = FAILURE) -
     return failures(table(spark, tables_dir, "task_log_lines"), needle).agg(F.count(F.lit(1)).alias("failures"))
 
 
-# Reference SQL (DuckDB dialect) for both reports.
+# Result SQL (DuckDB dialect) for both reports.
 FAILURE_LINES_SQL = """
 SELECT log_path, line_no, line FROM task_log_lines
 WHERE ends_with(log_path, '.log') AND contains(line, 'ERROR - Failed to execute job')"""

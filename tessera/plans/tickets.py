@@ -61,7 +61,7 @@ def top_ticket_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_event(table(spark, tables_dir, "ticket_sales_event"))
 
 
-# Reference SQL (DuckDB dialect) for the best-selling event.
+# Result SQL (DuckDB dialect) for the best-selling event.
 TOP_TICKET_EVENT_SQL = """
 SELECT event_name, CAST(coalesce(sum(num_tickets), 0) AS BIGINT) AS tickets FROM ticket_sales_event
 GROUP BY event_name ORDER BY tickets DESC, event_name DESC LIMIT 1"""

@@ -35,7 +35,7 @@ def accident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accident_counts_by_make(accidents_with_make(table(spark, tables_dir, "incidents")))
 
 
-# Reference SQL (DuckDB dialect) stating both reports over the incidents table.
+# Result SQL (DuckDB dialect) stating both reports over the incidents table.
 ACCIDENTS_WITH_VEHICLE_SQL = """
 WITH best AS (
   SELECT vin, make, year FROM incidents WHERE incident_type = 'I' AND make <> ''

@@ -81,7 +81,7 @@ def transfer_routing(spark: SparkSession, tables_dir: str, threshold: float = TH
     return stored.parquet(f"{root}/topics").select(*ROUTE_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect): the route of every message of the table.
+# Result SQL (DuckDB dialect): the route of every message of the table.
 TRANSFER_ROUTES_SQL = r"""
 SELECT kafka_partition, kafka_offset, value,
   CASE WHEN value IS NULL OR NOT json_valid(value) OR regexp_matches(value, ',\s*[}\]]')

@@ -1,4 +1,4 @@
-"""Chess parsing and reports checked against reference SQL at sf0.01."""
+"""Chess parsing and reports checked against result SQL at sf0.01."""
 
 from __future__ import annotations
 
@@ -36,5 +36,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_against_reference_sql(spark, sf001, query, sql):
+def test_against_result_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sf001, sql)

@@ -1,4 +1,4 @@
-"""Market jobs checked against reference SQL at sf0.01, plus hand-made edge rows."""
+"""Market jobs checked against result SQL at sf0.01, plus hand-made edge rows."""
 
 from __future__ import annotations
 
@@ -24,5 +24,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_against_reference_sql(spark, sf001, name, sql):
+def test_against_result_sql(spark, sf001, name, sql):
     assert assert_same(getattr(market, name)(spark, sf001), sf001, sql) > 0

@@ -1,4 +1,4 @@
-"""Stock, minute-bar, vehicle, Q&A, ticket and log reports against reference SQL."""
+"""Stock, minute-bar, vehicle, Q&A, ticket and log reports against result SQL."""
 
 from __future__ import annotations
 
@@ -31,6 +31,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_against_reference_sql(spark, data_root, scale, query, sql):
+def test_against_result_sql(spark, data_root, scale, query, sql):
     tables = f"{data_root}/{scale}"
     assert_same(query(spark, tables), tables, sql)
