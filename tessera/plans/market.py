@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, DecimalType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType,
@@ -169,6 +169,24 @@ def clean_trades(events: DataFrame) -> DataFrame:
     return keep_first(trades, EVENT_KEY, [F.col("arrival_tm")])
 
 
+def redelivery_report(events: DataFrame) -> DataFrame:
+    """Per day, symbol and exchange with re-delivered trades: the trade events delivered
+    more than once, and the rows the dedup drops (deliveries later than the event's
+    earliest arrival). One window over the event key (groups of a few copies), then a
+    partial aggregate per book."""
+    w = Window.partitionBy(*EVENT_KEY)
+    trades = (
+        events.where(F.col("partition") == "T")
+        .withColumn("__first", F.min("arrival_tm").over(w))
+        .withColumn("__rows", F.count(F.lit(1)).over(w))
+        .withColumn("__n", F.row_number().over(w.orderBy("arrival_tm")))
+    )
+    return trades.groupBy(*BOOK).agg(
+        F.count_if((F.col("__rows") > 1) & (F.col("__n") == 1)).alias("redelivered_events"),
+        F.count_if(F.col("arrival_tm") > F.col("__first")).alias("dropped_rows"),
+    ).where(F.col("redelivered_events") > 0)
+
+
 def land_quotes(events: DataFrame) -> DataFrame:
     """Quote events projected to their ten columns, every row kept."""
     return events.where(F.col("partition") == "Q").select(*QUOTE_COLUMNS)
@@ -303,6 +321,11 @@ def tick_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_by_file(spread(table(spark, tables_dir, "tick_lines")))
 
 
+def trade_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades delivered more than once, and the copies the dedup drops, per book and day."""
+    return redelivery_report(_events(spark, tables_dir))
+
+
 def trade_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned trades, landed by trade day and returned from storage."""
     out = work_path(spark, "trades")

@@ -126,3 +126,14 @@ QUOTE_MOVEMENT_SQL = ("WITH " + _TRADES + _ENRICH.format(quotes="quotes")
                       + " SELECT * FROM movement")
 END_OF_DAY_SQL = ("WITH " + _TRADES + _REDUCED + _ENRICH.format(quotes="reduced")
                   + " SELECT * FROM movement")
+
+REDELIVERIES_SQL = "WITH " + _EVENTS + """, t AS (SELECT * FROM events WHERE partition = 'T'),
+k AS (SELECT trade_dt, symbol, exchange, event_seq_nb, event_tm, count(*) AS n, min(arrival_tm) AS first
+      FROM t GROUP BY ALL),
+rep AS (SELECT trade_dt, symbol, exchange, count(*) AS redelivered_events FROM k WHERE n > 1 GROUP BY ALL),
+dro AS (SELECT t.trade_dt, t.symbol, t.exchange, count(*) AS dropped_rows FROM t
+        JOIN k USING (trade_dt, symbol, exchange, event_seq_nb, event_tm) WHERE t.arrival_tm > k.first GROUP BY ALL)
+SELECT coalesce(rep.trade_dt, dro.trade_dt) AS trade_dt, coalesce(rep.symbol, dro.symbol) AS symbol,
+  coalesce(rep.exchange, dro.exchange) AS exchange, coalesce(redelivered_events, 0) AS redelivered_events,
+  coalesce(dropped_rows, 0) AS dropped_rows
+FROM rep FULL JOIN dro ON rep.trade_dt = dro.trade_dt AND rep.symbol = dro.symbol AND rep.exchange = dro.exchange"""

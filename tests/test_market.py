@@ -20,6 +20,7 @@ CASES = [
     ("quote_movement", market_sql.QUOTE_MOVEMENT_SQL),
     ("end_of_day_quotes", market_sql.END_OF_DAY_SQL),
     ("tick_quarantine_summary", market_sql.QUARANTINE_SQL),
+    ("trade_redeliveries", market_sql.REDELIVERIES_SQL),
 ]
 
 
