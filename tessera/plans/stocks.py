@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 from tessera.functions.math import ratio
+from tessera.operators.profile import column_profile
 from tessera.plans.tables import table
 from tessera.session import work_path
 from tessera.sources.files import replace_partitions
@@ -30,7 +31,6 @@ BAR_COLUMNS = BAR_SCHEMA.fieldNames()
 
 def profile(bars: DataFrame) -> DataFrame:
     """Typed summary of every numeric column per symbol (see ``column_profile``)."""
-    from tessera.operators.profile import column_profile
     return column_profile(bars, ["symbol"], PRICE_COLUMNS)
 
 
@@ -70,11 +70,15 @@ NUMBER_FORM = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 INT_FORM = r"^\s*[+-]?\d+\s*$"
 
 
-def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line") -> DataFrame:
-    """Headerless minute-bar CSV lines to typed bars. ``symbol`` and ``date`` come from
-    the base name ``SYMBOL_yyyy-MM-dd.csv``; only lines of exactly seven fields that all
-    parse become rows (headers, blank and truncated lines drop out). Copies of a file
-    under other folders are the same file, so each (symbol, ts) is kept once."""
+def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line",
+                       line_no_col: str = "line_no") -> DataFrame:
+    """Headerless minute-bar CSV lines (file, line number, text) to typed bars.
+
+    ``symbol`` and ``date`` come from the base name ``SYMBOL_yyyy-MM-dd.csv``; only lines
+    of exactly seven fields that all parse become rows (headers, blank and truncated lines
+    drop out). Copies of a file under other folders are the same file, so each
+    (symbol, ts) is kept once: the copy from the first path, by an aggregate that combines
+    map-side."""
     base = F.regexp_extract(F.col(file_col), r"([^/]+)$", 1)
     name = F.regexp_extract(base, r"^(.+)_(\d{4}-\d{2}-\d{2})\.csv$", 1)
     day = F.regexp_extract(base, r"^(.+)_(\d{4}-\d{2}-\d{2})\.csv$", 2)
@@ -95,7 +99,7 @@ def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col:
         F.when(vol.rlike(INT_FORM), vol.try_cast("bigint")).alias("volume"),
         F.size(parts).alias("__fields"),
         F.col(file_col).alias("__file"),
-        F.col("line_no").alias("__line") if "line_no" in lines.columns else F.lit(0).alias("__line"),
+        F.col(line_no_col).alias("__line"),
     )
     ok = F.col("__fields") == 7
     for c in ("symbol", "date", "ts", "open", "high", "low", "close", "adj_close", "volume"):

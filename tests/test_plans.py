@@ -62,3 +62,11 @@ def test_routing_is_not_python(spark, tiny):
     df = transfers.route(spark.read.parquet(f"{tiny}/transfer_messages.parquet"))
     plan = _plan(df)
     assert not any(bad in plan for bad in FORBIDDEN)
+
+
+def test_hot_keys_are_split_by_time_bucket(spark, tiny):
+    """The as-of join and the trailing mean never partition by the symbol-day alone."""
+    for df in (market.quote_enrichment(spark, tiny), market.trade_moving_average(spark, tiny)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        windows = [line for line in plan.splitlines() if "Window [" in line]
+        assert windows and all("__b" in line or "event_seq_nb" in line for line in windows)
