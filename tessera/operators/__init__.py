@@ -9,10 +9,10 @@ from tessera.operators.asof import asof_join
 from tessera.operators.windows import epoch_micros, trailing_mean, time_bucket
 from tessera.operators.relational import fill_from_group, divide, not_in, key_violations, union_aligned
 from tessera.operators.profile import column_profile
-from tessera.operators.reshape import flag_group_max, pivot_tags, segment
+from tessera.operators.reshape import computed_once, flag_group_max, pivot_tags, segment
 
 __all__ = [
     "keep_first", "keep_one", "asof_join", "epoch_micros", "trailing_mean", "time_bucket",
     "fill_from_group", "divide", "not_in", "key_violations", "union_aligned", "column_profile",
-    "pivot_tags", "segment", "flag_group_max",
+    "pivot_tags", "segment", "flag_group_max", "computed_once",
 ]

@@ -34,3 +34,10 @@ def flag_group_max(df: DataFrame, by: Sequence[str], col: str, out: str = "is_ma
     top = df.groupBy(*by).agg(F.max(col).alias("__max"))
     return (df.join(top, on=list(by), how="left")
             .withColumn(out, F.coalesce(F.col(col) == F.col("__max"), F.lit(False))).drop("__max"))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Return ``df`` behind a one-row ``inline``: later filters stay above it, so costly
+    columns (parsed text, split arrays) are computed once per row instead of being
+    re-inlined into every predicate that Catalyst pushes down."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

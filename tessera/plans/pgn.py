@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.parse import strict_date, strict_int
 from tessera.functions.text import collapse_ws, tag_value
 from tessera.operators.relational import key_violations
+from tessera.operators.reshape import computed_once
 from tessera.plans.tables import table
 from tessera.sources.files import replace_partitions, write_csv
 from tessera.sources.text import read_months
@@ -102,11 +103,11 @@ def parse_moves(records: DataFrame, max_plies: int = MAX_PLIES) -> DataFrame:
     text = F.col("__text")
     body = F.when(F.instr(text, "\n\n") > 0, text.substr(F.instr(text, "\n\n") + 2, F.lit(1 << 30)))
     site = tag_value(F.substring_index(text, "\n\n", 1), "Site")
-    pieces = base.select(
+    pieces = computed_once(base.select(
         F.substring_index(site, "/", -1).alias("game_id"),
         "month",
         F.split(collapse_ws(body), PLY_SEPARATOR, -1).alias("__plies"),
-    ).where(F.size("__plies") <= max_plies)
+    )).where(F.size("__plies") <= max_plies)
     plies = pieces.select("game_id", "month", F.posexplode("__plies").alias("__i", "__piece"))
     tokens = F.split(F.col("__piece"), " ")
     number = F.col("__i") + 1
@@ -172,12 +173,18 @@ def ingest_records(records: DataFrame, root: str, csv_rows_per_file: int | None
     moves = parse_moves(evaluated)
     replace_partitions(games, f"{root}/games", "month")
     replace_partitions(moves, f"{root}/moves", "month")
+    # The months read: at most one per month of the requested range, so this list is
+    # metadata, and the stored tables are narrowed by partition pruning, not a join.
+    month_list = sorted(r.month for r in staged.select("month").distinct().collect() if r.month)
+    months = spark.createDataFrame([(m,) for m in month_list], "month string")
+    stored_games = spark.read.parquet(f"{root}/games").where(F.col("month").isin(month_list))
+    stored_moves = spark.read.parquet(f"{root}/moves").where(F.col("month").isin(month_list))
     if csv_rows_per_file:
-        write_csv(games, f"{root}/games_csv", rows_per_file=csv_rows_per_file, partition_by="month")
-        write_csv(moves, f"{root}/moves_csv", rows_per_file=csv_rows_per_file, partition_by="month")
-    months = staged.select("month").distinct()
-    stored_games = spark.read.parquet(f"{root}/games").join(months, "month", "left_semi")
-    stored_moves = spark.read.parquet(f"{root}/moves").join(months, "month", "left_semi")
+        # Copied from the stored tables, so nothing is parsed twice.
+        write_csv(stored_games.select(*GAME_COLUMNS), f"{root}/games_csv", rows_per_file=csv_rows_per_file,
+                  partition_by="month")
+        write_csv(stored_moves.select(*MOVE_COLUMNS), f"{root}/moves_csv", rows_per_file=csv_rows_per_file,
+                  partition_by="month")
     g = stored_games.groupBy("month").agg(F.count(F.lit(1)).alias("games"))
     m = stored_moves.groupBy("month").agg(F.count(F.lit(1)).alias("moves"))
     return (
