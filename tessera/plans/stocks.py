@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 
 from tessera.functions.math import ratio
 from tessera.operators.profile import column_profile
+from tessera.operators.reshape import computed_once
 from tessera.plans.tables import table
 from tessera.session import work_path
 from tessera.sources.files import replace_partitions
@@ -104,7 +105,7 @@ def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col:
     ok = F.col("__fields") == 7
     for c in ("symbol", "date", "ts", "open", "high", "low", "close", "adj_close", "volume"):
         ok = ok & F.col(c).isNotNull()
-    good = rows.where(ok)
+    good = computed_once(rows).where(ok)
     # Copies carry the same rows; keep the one from the first file path, deterministically.
     values = [c for c in BAR_COLUMNS if c not in ("symbol", "ts")]
     pick = F.min_by(F.struct(*values), F.struct("__file", "__line")).alias("__v")
