@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import strict_date, strict_int
-from tessera.functions.text import collapse_ws, tag_value
+from tessera.functions.text import collapse_ws, tag_arrays, tag_lookup, tag_value
 from tessera.operators.relational import key_violations
 from tessera.operators.reshape import computed_once
 from tessera.plans.tables import table
@@ -69,10 +69,11 @@ def parse_games(records: DataFrame) -> DataFrame:
     missing tag is NULL. Only the tag section is searched, never the movetext.
     """
     base = _clean(records)
-    header = F.substring_index(F.col("__text"), "\n\n", 1)
-    tags = base.select(
+    names, values = tag_arrays(F.substring_index(F.col("__text"), "\n\n", 1))
+    pairs = computed_once(base.select("month", names.alias("__names"), values.alias("__values")))
+    tags = pairs.select(
         "month",
-        *[tag_value(header, n).alias(n) for n in
+        *[tag_lookup(F.col("__names"), F.col("__values"), n).alias(n) for n in
           ("Event", "Site", "UTCDate", "UTCTime", "White", "Black", "Result", "WhiteElo", "BlackElo", "Termination")],
     )
     return tags.select(
