@@ -199,7 +199,7 @@ def reduce_quotes(quotes: DataFrame) -> DataFrame:
     return keep_one(quotes.select(*QUOTE_COLUMNS), EVENT_KEY, best).select(*QUOTE_COLUMNS)
 
 
-def moving_average(trades: DataFrame, span_minutes: int = 30, bucket_minutes: int | None = 60) -> DataFrame:
+def moving_average(trades: DataFrame, span_minutes: int = 30, bucket_minutes: int | str | None = "auto") -> DataFrame:
     """``mov_avg_pr``: mean trade price over ``[event_tm - span, event_tm]`` within the same
     day, symbol and exchange (both ends and equal-time rows included)."""
     out = trailing_mean(trades, BOOK, "event_tm", "trade_pr", span_minutes, "mov_avg_pr", bucket_minutes)
@@ -217,7 +217,7 @@ def prior_closes(trades: DataFrame) -> DataFrame:
     )
 
 
-def enrich_quotes(quotes: DataFrame, averaged: DataFrame, bucket_minutes: int | None = 60) -> DataFrame:
+def enrich_quotes(quotes: DataFrame, averaged: DataFrame, bucket_minutes: int | str | None = "auto") -> DataFrame:
     """Every quote with ``last_trade_pr`` and ``last_mov_avg_pr`` of the latest trade of the
     same day, symbol and exchange strictly before it (then highest sequence number, then
     highest price); NULL when there is none. The average is the trade's own."""
@@ -242,7 +242,7 @@ def add_movement(enriched: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def end_of_day(lines: DataFrame, out_root: str, dates: Sequence[str] | None = None,
-               span_minutes: int = 30, bucket_minutes: int | None = 60) -> DataFrame:
+               span_minutes: int = 30, bucket_minutes: int | str | None = "auto") -> DataFrame:
     """The daily market job: raw feed lines to the enriched-quote table.
 
     Lands ``events`` (by record type), ``trades``, ``quotes`` and ``trade_averages`` (by

@@ -48,7 +48,7 @@ EXPECTED = {  # quote time: (last_trade_pr, last_mov_avg_pr)
 }
 
 
-@pytest.mark.parametrize("bucket", [None, 30, 45, 60])
+@pytest.mark.parametrize("bucket", [None, 1, 30, 45, 60])
 def test_worked_case(spark, tmp_path, bucket):
     lines = spark.createDataFrame(WORKED, "source_file string, line string")
     out = market.end_of_day(lines, str(tmp_path / "eod"), bucket_minutes=bucket)
@@ -173,7 +173,7 @@ def test_asof_join_equals_brute_force(spark, seed):
     tdf = spark.createDataFrame(trades, "k string, t timestamp_ntz, seq int, price int")
     qdf = spark.createDataFrame(quotes, "k string, t timestamp_ntz")
     want = _brute_asof(quotes, trades)
-    for bucket in (None, 7, 30, 60):
+    for bucket in (None, 1, 7, 30, 60):
         got = asof_join(qdf, tdf, ["k"], "t", {"price": "price"}, tie_break=["seq", "price"], bucket_minutes=bucket)
         rows = sorted(((r["k"], r["t"], r["price"]) for r in got.collect()),
                       key=lambda r: (r[0], r[1], -1 if r[2] is None else r[2]))
@@ -191,7 +191,7 @@ def test_trailing_mean_equals_brute_force(spark, seed):
     want = sorted((k, t, float(sum(v2 for k2, t2, v2 in rows if k2 == k and t - span <= t2 <= t)
                               / sum(1 for k2, t2, _ in rows if k2 == k and t - span <= t2 <= t)))
                   for k, t, _ in rows)
-    for bucket in (None, 30, 45, 60):
+    for bucket in (None, 1, 7, 30, 60):
         got = sorted((r["k"], r["t"], r["m"]) for r in trailing_mean(df, ["k"], "t", "v", 30, "m", bucket).collect())
         assert len(got) == len(want)
         for g, w in zip(got, want):

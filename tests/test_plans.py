@@ -64,9 +64,19 @@ def test_routing_is_not_python(spark, tiny):
     assert not any(bad in plan for bad in FORBIDDEN)
 
 
-def test_hot_keys_are_split_by_time_bucket(spark, tiny):
-    """The as-of join and the trailing mean never partition by the symbol-day alone."""
-    for df in (market.quote_enrichment(spark, tiny), market.trade_moving_average(spark, tiny)):
+def test_hot_keys_are_split_by_time_bucket(spark, tiny, monkeypatch):
+    """Once a key group exceeds the checked bound, the as-of join and the trailing mean
+    partition by time bucket, never by the symbol-day alone; below it they use one window
+    per key."""
+    from tessera.operators import timekeys
+
+    def windows(df):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
-        windows = [line for line in plan.splitlines() if "Window [" in line]
-        assert windows and all("__b" in line or "event_seq_nb" in line for line in windows)
+        return [line for line in plan.splitlines() if "Window [" in line]
+
+    small = windows(market.quote_enrichment(spark, tiny))
+    assert small and not any("__b" in line for line in small)
+    monkeypatch.setattr(timekeys, "MAX_GROUP_ROWS", 10)
+    for df in (market.quote_enrichment(spark, tiny), market.trade_moving_average(spark, tiny)):
+        found = windows(df)
+        assert found and all("__b" in line or "event_seq_nb" in line for line in found)
