@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_FORM = r"^\d{4}-\d{2}-\d{2}$"
+DATE_FORM = r"^\d{4}-\d{2}-\d{2}\z"
 # yyyy-MM-dd HH:mm:ss with a required fraction of 1 to 6 digits.
-TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}$"
-INT_FORM = r"^\s*[+-]?\d+\s*$"
+TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}\z"
+INT_FORM = r"^\s*[+-]?\d+\s*\z"
 
 
 def strict_date(s: Column) -> Column:

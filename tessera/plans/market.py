@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 from tessera.functions.parse import strict_date, strict_decimal, strict_int, strict_timestamp
 from tessera.operators.asof import asof_join
 from tessera.operators.dedup import keep_first, keep_one
+from tessera.operators.timekeys import choose_buckets
 from tessera.operators.windows import trailing_mean
 from tessera.plans.tables import table
 from tessera.session import work_path
@@ -87,7 +88,7 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
     their type; every other line gets ``partition = 'B'``, its text in ``meta_data`` and
     NULL elsewhere, so good plus bad rows always equal the input lines.
     """
-    text = F.regexp_replace(F.col(line_col), r"\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     path = F.col(file_col)
     is_csv = path.rlike(r"(^|/)feeds/csv/")
     is_json = path.rlike(r"(^|/)feeds/json/")
@@ -257,6 +258,7 @@ def end_of_day(lines: DataFrame, out_root: str, dates: Sequence[str] | None = No
     root = out_root.rstrip("/")
     write_partitioned(parse_feed_lines(lines), f"{root}/events", "partition")
     events = spark.read.schema(EVENT_SCHEMA).parquet(f"{root}/events")
+    bucket_minutes = book_buckets(events, bucket_minutes)
     replace_partitions(clean_trades(events), f"{root}/trades", "trade_dt")
     replace_partitions(land_quotes(events), f"{root}/quotes", "trade_dt")
     trades = spark.read.schema(_schema(TRADE_COLUMNS)).parquet(f"{root}/trades")
@@ -300,6 +302,14 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_feed_lines(spread(table(spark, tables_dir, "tick_lines")))
 
 
+def book_buckets(events: DataFrame, bucket_minutes: int | str | None = "auto") -> int | None:
+    """Resolve the time-bucket setting for one set of events: the largest book (day,
+    symbol, exchange) among trades and quotes is counted once, with one partial
+    aggregate over three columns, and decides for every windowed stage of the job."""
+    books = events.where(F.col("partition").isin("T", "Q")).select(*BOOK)
+    return choose_buckets(bucket_minutes, [books], BOOK)
+
+
 def _landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events parsed once and landed by record type, for reports that read both trades and
     quotes: each branch then reads only its own partition instead of re-parsing."""
@@ -342,7 +352,8 @@ def quote_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_moving_average(spark: SparkSession, tables_dir: str, span_minutes: int = 30) -> DataFrame:
     """Trailing mean price of every cleaned trade."""
-    return moving_average(clean_trades(_events(spark, tables_dir)), span_minutes)
+    events = _landed_events(spark, tables_dir)
+    return moving_average(clean_trades(events), span_minutes, book_buckets(events))
 
 
 def prior_day_close(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,14 +364,17 @@ def prior_day_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quote_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed quote with the latest strictly earlier trade and its moving average."""
     events = _landed_events(spark, tables_dir)
-    return enrich_quotes(land_quotes(events), moving_average(clean_trades(events)))
+    buckets = book_buckets(events)
+    return enrich_quotes(land_quotes(events), moving_average(clean_trades(events), bucket_minutes=buckets), buckets)
 
 
 def quote_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched quotes with their movement against the prior close."""
     events = _landed_events(spark, tables_dir)
+    buckets = book_buckets(events)
     trades = clean_trades(events)
-    return add_movement(enrich_quotes(land_quotes(events), moving_average(trades)), prior_closes(trades))
+    return add_movement(enrich_quotes(land_quotes(events), moving_average(trades, bucket_minutes=buckets), buckets),
+                        prior_closes(trades))
 
 
 def end_of_day_quotes(spark: SparkSession, tables_dir: str, dates: Sequence[str] | None = None) -> DataFrame:

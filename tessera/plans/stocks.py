@@ -66,9 +66,9 @@ def pearson(x: Column, y: Column) -> Column:
 # Minute bars -------------------------------------------------------------------------
 
 # ts text: yyyy-MM-dd HH:mm:ss with a UTC offset such as -05:00.
-MINUTE_TS_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
-NUMBER_FORM = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-INT_FORM = r"^\s*[+-]?\d+\s*$"
+MINUTE_TS_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\z"
+NUMBER_FORM = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+INT_FORM = r"^\s*[+-]?\d+\s*\z"
 
 
 def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line",
@@ -81,8 +81,8 @@ def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col:
     (symbol, ts) is kept once: the copy from the first path, by an aggregate that combines
     map-side."""
     base = F.regexp_extract(F.col(file_col), r"([^/]+)$", 1)
-    name = F.regexp_extract(base, r"^(.+)_(\d{4}-\d{2}-\d{2})\.csv$", 1)
-    day = F.regexp_extract(base, r"^(.+)_(\d{4}-\d{2}-\d{2})\.csv$", 2)
+    name = F.regexp_extract(base, r"^(.+)_(\d{4}-\d{2}-\d{2})\.csv\z", 1)
+    day = F.regexp_extract(base, r"^(.+)_(\d{4}-\d{2}-\d{2})\.csv\z", 2)
     parts = F.split(F.col(line_col), ",", -1)
 
     def num(i: int) -> Column:
