@@ -1,4 +1,4 @@
-"""Chess parsing and reports checked against result SQL at sf0.01."""
+"""Chess parsing and reports checked against result SQL at sf0.01 and on the odd-rows tables."""
 
 from __future__ import annotations
 
@@ -36,5 +36,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_against_result_sql(spark, sf001, query, sql):
-    assert_same(query(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_against_result_sql(spark, data_root, scale, query, sql):
+    tables = f"{data_root}/{scale}"
+    assert_same(query(spark, tables), tables, sql)

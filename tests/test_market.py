@@ -1,4 +1,4 @@
-"""Market jobs checked against result SQL at sf0.01, plus hand-made edge rows."""
+"""Market jobs checked against result SQL at sf0.01 and on the odd-rows tables."""
 
 from __future__ import annotations
 
@@ -25,5 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_against_result_sql(spark, sf001, name, sql):
-    assert assert_same(getattr(market, name)(spark, sf001), sf001, sql) > 0
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_against_result_sql(spark, data_root, scale, name, sql):
+    tables = f"{data_root}/{scale}"
+    assert assert_same(getattr(market, name)(spark, tables), tables, sql) > 0
