@@ -173,18 +173,18 @@ def clean_trades(events: DataFrame) -> DataFrame:
 def redelivery_report(events: DataFrame) -> DataFrame:
     """Per day, symbol and exchange with re-delivered trades: the trade events delivered
     more than once, and the rows the dedup drops (deliveries later than the event's
-    earliest arrival). One window over the event key (groups of a few copies), then a
-    partial aggregate per book."""
-    w = Window.partitionBy(*EVENT_KEY)
-    trades = (
-        events.where(F.col("partition") == "T")
-        .withColumn("__first", F.min("arrival_tm").over(w))
-        .withColumn("__rows", F.count(F.lit(1)).over(w))
-        .withColumn("__n", F.row_number().over(w.orderBy("arrival_tm")))
+    earliest arrival). Two aggregations only: copies of one (event, arrival) collapse
+    map-side first, so even an event delivered millions of times is a few rows by the
+    time it is shuffled."""
+    trades = events.where(F.col("partition") == "T")
+    per_arrival = trades.groupBy(*EVENT_KEY, "arrival_tm").agg(F.count(F.lit(1)).alias("__copies"))
+    per_event = per_arrival.groupBy(*EVENT_KEY).agg(
+        F.sum("__copies").alias("__rows"),
+        F.min_by("__copies", "arrival_tm").alias("__kept"),
     )
-    return trades.groupBy(*BOOK).agg(
-        F.count_if((F.col("__rows") > 1) & (F.col("__n") == 1)).alias("redelivered_events"),
-        F.count_if(F.col("arrival_tm") > F.col("__first")).alias("dropped_rows"),
+    return per_event.groupBy(*BOOK).agg(
+        F.count_if(F.col("__rows") > 1).alias("redelivered_events"),
+        F.sum(F.col("__rows") - F.col("__kept")).alias("dropped_rows"),
     ).where(F.col("redelivered_events") > 0)
 
 
@@ -333,13 +333,13 @@ def tick_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades delivered more than once, and the copies the dedup drops, per book and day."""
-    return redelivery_report(_events(spark, tables_dir))
+    return redelivery_report(_landed_events(spark, tables_dir))
 
 
 def trade_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned trades, landed by trade day and returned from storage."""
     out = work_path(spark, "trades")
-    write_partitioned(clean_trades(_events(spark, tables_dir)), out, "trade_dt")
+    write_partitioned(clean_trades(_landed_events(spark, tables_dir)), out, "trade_dt")
     return spark.read.schema(_schema(TRADE_COLUMNS)).parquet(out).select(*TRADE_COLUMNS)
 
 
@@ -358,7 +358,7 @@ def trade_moving_average(spark: SparkSession, tables_dir: str, span_minutes: int
 
 def prior_day_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous calendar day's closing price per day, symbol and exchange."""
-    return prior_closes(clean_trades(_events(spark, tables_dir))).select(*CLOSE_COLUMNS)
+    return prior_closes(clean_trades(_landed_events(spark, tables_dir))).select(*CLOSE_COLUMNS)
 
 
 def quote_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:

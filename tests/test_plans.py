@@ -52,9 +52,9 @@ def test_filters_reach_the_scan(spark, tiny):
 
 
 def test_parse_filter_stays_above_the_decoder(spark, tiny):
-    plan = _plan(market.clean_trades(market.parse_feed_lines(
-        spark.read.parquet(f"{tiny}/tick_lines.parquet"))))
-    # from_json appears once (inside the single decode), not inlined into filters.
+    lines = spark.read.parquet(f"{tiny}/tick_lines.parquet")
+    plan = _plan(market.parse_feed_lines(lines).where("partition = 'T'"))
+    # from_json appears once (inside the single decode), not inlined into the filter.
     assert plan.count("from_json") == 1
 
 
