@@ -20,6 +20,7 @@ from tessera.operators.reshape import computed_once
 from tessera.plans.tables import table
 from tessera.session import work_path
 from tessera.sources.files import replace_partitions
+from tessera.sources.text import read_lines
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume", "adj_close"]
 BAR_SCHEMA = StructType([
@@ -72,7 +73,7 @@ INT_FORM = r"^\s*[+-]?\d+\s*\z"
 
 
 def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line",
-                       line_no_col: str = "line_no") -> DataFrame:
+                       line_no_col: str | None = "line_no") -> DataFrame:
     """Headerless minute-bar CSV lines (file, line number, text) to typed bars.
 
     ``symbol`` and ``date`` come from the base name ``SYMBOL_yyyy-MM-dd.csv``; only lines
@@ -100,7 +101,7 @@ def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col:
         F.when(vol.rlike(INT_FORM), vol.try_cast("bigint")).alias("volume"),
         F.size(parts).alias("__fields"),
         F.col(file_col).alias("__file"),
-        F.col(line_no_col).alias("__line"),
+        (F.col(line_no_col) if line_no_col else F.lit(0)).alias("__line"),
     )
     ok = F.col("__fields") == 7
     for c in ("symbol", "date", "ts", "open", "high", "low", "close", "adj_close", "volume"):
@@ -113,10 +114,18 @@ def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col:
         "symbol", "__v.date", "ts", *[f"__v.{c}" for c in values if c != "date"]).select(*BAR_COLUMNS)
 
 
-def land_minute_bars(lines: DataFrame, out: str) -> DataFrame:
+def land_minute_files(spark: SparkSession, paths: str | list[str], out: str) -> DataFrame:
+    """Gather headerless minute-bar CSV files (wildcards allowed, any Hadoop filesystem)
+    into the bar table at ``out``; copies of a file in other folders count once."""
+    lines = read_lines(spark, paths)
+    return land_minute_bars(lines, out, file_col="source_file", line_no_col=None)
+
+
+def land_minute_bars(lines: DataFrame, out: str, file_col: str = "file_name",
+                     line_no_col: str | None = "line_no") -> DataFrame:
     """Write parsed bars partitioned by ``date``, replacing only the dates present, and
     return the stored rows of those dates."""
-    bars = parse_minute_lines(lines)
+    bars = parse_minute_lines(lines, file_col=file_col, line_no_col=line_no_col)
     replace_partitions(bars, out, "date")
     stored = lines.sparkSession.read.schema(BAR_SCHEMA).parquet(out)
     return stored.join(bars.select("date").distinct(), "date", "left_semi").select(*BAR_COLUMNS)
