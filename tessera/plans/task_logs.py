@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.tables import table
+from tessera.sources.text import read_tree
 
 FAILURE = "ERROR - Failed to execute job"
 
@@ -15,6 +16,12 @@ def failures(lines: DataFrame, needle: str = FAILURE, path_col: str = "log_path"
     return lines.where(F.col(path_col).endswith(".log") & F.col("line").contains(needle))
 
 
+def failures_in_tree(spark: SparkSession, root: str, needle: str = FAILURE, pattern: str = "*.log") -> DataFrame:
+    """Failure lines of every ``pattern`` file below ``root`` (nested folders included),
+    with the file path; the folder walk and the scan run on the cluster."""
+    return failures(read_tree(spark, root, pattern), needle)
+
+
 def failure_lines(spark: SparkSession, tables_dir: str, needle: str = FAILURE) -> DataFrame:
     return failures(table(spark, tables_dir, "task_log_lines"), needle).select("log_path", "line_no", "line")
 

@@ -47,6 +47,19 @@ def message_stream(spark: SparkSession, tables_dir: str, table_name: str = "tran
     return reader.parquet(tables_dir)
 
 
+def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                         starting_offsets: str = "earliest", **options: str) -> DataFrame:
+    """Subscribe to ``topic`` and present its records with the message-table columns
+    (partition, offset, publish time, value as text). Needs the Spark Kafka connector on
+    the classpath; the routing itself is the same as for files."""
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).options(**options).load())
+    return raw.select(
+        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").cast("timestamp_ntz").alias("published_at"), F.col("value").cast("string").alias("value"),
+    )
+
+
 def start_routing(messages: DataFrame, out: str, checkpoint: str, threshold: float = THRESHOLD,
                   sink_format: str = "parquet", sink_options: dict[str, str] | None = None,
                   available_now: bool = True) -> StreamingQuery:
