@@ -255,85 +255,104 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def mate_in_one_games(spark, tables_dir):
+    """Games in which either side could mate in one at some point."""
     return mate_games(*_tables(spark, tables_dir))
 
 
 def mate_in_one_game_moves(spark, tables_dir):
+    """Every ply of those games."""
     return mate_game_moves(*_tables(spark, tables_dir))
 
 
 def mate_in_one_chances(spark, tables_dir):
+    """Each mate-in-one chance with a next ply, labelled found or missed."""
     return mate_chances(*_tables(spark, tables_dir))
 
 
 def mate_in_one_reversals(spark, tables_dir):
+    """Chances answered by handing the opponent a mate in one."""
     return reversals(*_tables(spark, tables_dir))
 
 
 def termination_breakdown(spark, tables_dir):
+    """Checkmates, time forfeits and the rest, in one row."""
     return termination_split(*_tables(spark, tables_dir))
 
 
 def mate_in_one_game_share(spark, tables_dir):
+    """Games with and without a mate-in-one position."""
     return mate_game_share(*_tables(spark, tables_dir))
 
 
 def chances_found_vs_missed(spark, tables_dir):
+    """Chances found versus missed."""
     return found_vs_missed(mate_chances(*_tables(spark, tables_dir)))
 
 
 def player_found_vs_missed(spark, tables_dir, player: str = "Kestrel_Vane"):
+    """Chances found versus missed in one player's games (both sides' chances)."""
     games, moves = _tables(spark, tables_dir)
     theirs = games.where((F.col("white") == player) | (F.col("black") == player)).select("game_id")
     return found_vs_missed(mate_chances(games, moves).join(theirs, on="game_id", how="left_semi"))
 
 
 def found_rate_by_game_type(spark, tables_dir):
+    """Percent of chances found per game type."""
     games, moves = _tables(spark, tables_dir)
     return found_rate(mate_chances(games, moves), games, by_type=True, by_elo=False)
 
 
 def found_rate_by_elo(spark, tables_dir):
+    """Percent of chances found per 100-point bucket of the holder's rating."""
     games, moves = _tables(spark, tables_dir)
     return found_rate(mate_chances(games, moves), games, by_type=False, by_elo=True)
 
 
 def found_rate_by_type_and_elo(spark, tables_dir):
+    """Percent of chances found per game type and rating bucket, in one aggregation."""
     games, moves = _tables(spark, tables_dir)
     return found_rate(mate_chances(games, moves), games, by_type=True, by_elo=True)
 
 
 def missed_chance_results(spark, tables_dir):
+    """Holder's result in games with a missed chance."""
     games, moves = _tables(spark, tables_dir)
     return result_after_miss(mate_chances(games, moves), games)
 
 
 def highest_rated_reversals(spark, tables_dir, k: int = 10):
+    """The reversals with the highest-rated holders."""
     return top_reversals(reversals(*_tables(spark, tables_dir)), k)
 
 
 def reversal_rate(spark, tables_dir):
+    """Reversals stated as one in N games."""
     games, moves = _tables(spark, tables_dir)
     return reversal_frequency(games, reversals(games, moves))
 
 
 def perfect_finisher_ranking(spark, tables_dir, k: int = 10):
+    """Holders who converted every chance, most chances first."""
     games, moves = _tables(spark, tables_dir)
     return perfect_finishers(mate_chances(games, moves), games, k)
 
 
 def largest_eval_swings(spark, tables_dir, k: int = 25):
+    """The largest single-ply evaluation gains for the mover."""
     return eval_swings(table(spark, tables_dir, "chess_moves"), k=k)
 
 
 def chance_conversion_rate(spark, tables_dir):
+    """Share of chances converted, last plies included."""
     return conversion_rate(*_tables(spark, tables_dir))
 
 
 def chance_conversion_by_elo(spark, tables_dir):
+    """Conversion per rating bucket of the holder."""
     return conversion_rate_by_elo(*_tables(spark, tables_dir))
 
 
 def chess_report_tables(spark, tables_dir):
+    """Materialise the four shared report tables below the working folder."""
     games, moves = _tables(spark, tables_dir)
     return report_tables(games, moves, work_path(spark, "chess_reports"))
