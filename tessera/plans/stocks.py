@@ -144,51 +144,63 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_bar_profile(spark, tables_dir):
+    """Typed summary statistics of every price column per symbol."""
     return profile(_bars(spark, tables_dir))
 
 
 def high_volume_ratio(spark, tables_dir, n: int = 20):
+    """High over volume for the first n days of each symbol."""
     return first_days(_bars(spark, tables_dir), n)
 
 
 def peak_day(spark, tables_dir):
+    """Date of each symbol's highest high (earliest on ties)."""
     return peak_days(_bars(spark, tables_dir))
 
 
 def mean_close(spark, tables_dir):
+    """Mean close per symbol."""
     return per_symbol(_bars(spark, tables_dir), F.avg("close").alias("mean_close"))
 
 
 def volume_range(spark, tables_dir):
+    """Smallest and largest daily volume per symbol."""
     return per_symbol(_bars(spark, tables_dir), F.min("volume").alias("min_volume"), F.max("volume").alias("max_volume"))
 
 
 def days_close_below(spark, tables_dir, x: float = 60):
+    """Days each symbol closed strictly below x."""
     return per_symbol(_bars(spark, tables_dir), F.count_if(F.col("close") < x).alias("days"))
 
 
 def share_high_above(spark, tables_dir, x: float = 80):
+    """Fraction of each symbol's days with a high strictly above x."""
     share = F.count_if(F.col("high") > x) / F.count(F.lit(1))
     return per_symbol(_bars(spark, tables_dir), share.alias("share"))
 
 
 def high_volume_corr(spark, tables_dir):
+    """Pearson correlation of high and volume per symbol."""
     return per_symbol(_bars(spark, tables_dir), pearson(F.col("high"), F.col("volume")).alias("corr"))
 
 
 def yearly_high(spark, tables_dir):
+    """Highest high per symbol and calendar year."""
     return (_bars(spark, tables_dir).groupBy("symbol", F.year("date").alias("year"))
             .agg(F.max("high").alias("max_high")))
 
 
 def monthly_mean_close(spark, tables_dir):
+    """Mean close per symbol and month number, pooled over years."""
     return (_bars(spark, tables_dir).groupBy("symbol", F.month("date").alias("month"))
             .agg(F.avg("close").alias("mean_close")))
 
 
 def minute_bar_landing(spark, tables_dir):
+    """Land the minute-bar lines as the bar table below the working folder."""
     return land_minute_bars(table(spark, tables_dir, "minute_bar_lines"), work_path(spark, "minute_bars"))
 
 
 def minute_bar_preview(spark, tables_dir, n: int = 5):
+    """The first n bars of each symbol and day."""
     return preview(parse_minute_lines(table(spark, tables_dir, "minute_bar_lines")), n)
