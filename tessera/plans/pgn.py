@@ -197,25 +197,31 @@ def ingest_records(records: DataFrame, root: str, csv_rows_per_file: int | None
 # Reports over the input tables -------------------------------------------------------
 
 def pgn_eval_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive records that carry engine evaluations."""
     return eval_games(table(spark, tables_dir, "pgn_records")).select("record_id", "archive", "record")
 
 
 def pgn_eval_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games, evaluated games and their share per archive month."""
     return eval_coverage(table(spark, tables_dir, "pgn_records"))
 
 
 def pgn_games_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed games row per evaluated record."""
     return parse_games(eval_games(table(spark, tables_dir, "pgn_records")))
 
 
 def pgn_moves_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per ply of every evaluated record."""
     return parse_moves(eval_games(table(spark, tables_dir, "pgn_records")))
 
 
 def complete_eval_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of the games with no evaluation gap."""
     return drop_incomplete_games(table(spark, tables_dir, "chess_moves")).select(*MOVE_COLUMNS)
 
 
 def chess_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate or NULL keys of the parsed games and moves."""
     evaluated = eval_games(table(spark, tables_dir, "pgn_records"))
     return chess_keys(parse_games(evaluated), parse_moves(evaluated))

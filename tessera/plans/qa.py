@@ -28,6 +28,7 @@ def answers_by_month(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def answers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers per question and month, unanswered questions kept."""
     return answers_by_month(table(spark, tables_dir, "questions"), table(spark, tables_dir, "answers"))
 
 

@@ -23,10 +23,12 @@ def failures_in_tree(spark: SparkSession, root: str, needle: str = FAILURE, patt
 
 
 def failure_lines(spark: SparkSession, tables_dir: str, needle: str = FAILURE) -> DataFrame:
+    """Failed-job lines of the task logs."""
     return failures(table(spark, tables_dir, "task_log_lines"), needle).select("log_path", "line_no", "line")
 
 
 def failure_count(spark: SparkSession, tables_dir: str, needle: str = FAILURE) -> DataFrame:
+    """Number of failed-job lines."""
     return failures(table(spark, tables_dir, "task_log_lines"), needle).agg(F.count(F.lit(1)).alias("failures"))
 
 

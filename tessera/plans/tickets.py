@@ -58,6 +58,7 @@ def top_event(sales: DataFrame, first_date: str | None = None, last_date: str |
 
 
 def top_ticket_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-selling event."""
     return top_event(table(spark, tables_dir, "ticket_sales_event"))
 
 

@@ -28,10 +28,12 @@ def accident_counts_by_make(accidents: DataFrame) -> DataFrame:
 
 
 def accidents_with_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accident with the make and year from its vehicle's sales."""
     return accidents_with_make(table(spark, tables_dir, "incidents"))
 
 
 def accident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents per make and year."""
     return accident_counts_by_make(accidents_with_make(table(spark, tables_dir, "incidents")))
 
 
