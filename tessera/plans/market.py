@@ -120,8 +120,8 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
         strict_decimal(pick(9, "ask_pr")).alias("ask_pr"),
         strict_int(pick(10, "ask_size")).alias("ask_size"),
     )
-    # A second operator boundary: typing and judging each get their own generated method,
-    # which keeps both small enough for the JVM to compile.
+    # A second operator boundary: typing and the validity checks each get their own
+    # generated method, which keeps both small enough for the JVM to compile.
     fields = decoded.select(F.inline(F.array(typed)))
     common = F.lit(True)
     for name in ("trade_dt", "arrival_tm", "symbol", "event_tm", "event_seq_nb", "exchange"):
@@ -129,9 +129,9 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
     trade_ok = (F.col("rec_type") == "T") & common & F.col("trade_pr").isNotNull()
     quote_ok = ((F.col("rec_type") == "Q") & common & F.col("bid_pr").isNotNull() & F.col("bid_size").isNotNull()
                 & F.col("ask_pr").isNotNull() & F.col("ask_size").isNotNull())
-    # The verdicts are plain columns, computed once per line; the output below only
+    # The validity flags are plain columns, computed once per line; the output below only
     # refers to them.
-    judged = fields.select(
+    checked = fields.select(
         "*",
         F.coalesce(trade_ok, F.lit(False)).alias("__t_ok"),
         F.coalesce(quote_ok, F.lit(False)).alias("__q_ok"),
@@ -149,7 +149,7 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
     # The one-row ``inline`` is an optimizer barrier: a later filter (say, on partition)
     # stays above it instead of being inlined into the parsing expressions, so every line
     # is decoded exactly once however the events are used.
-    return judged.select(F.inline(F.array(event)))
+    return checked.select(F.inline(F.array(event)))
 
 
 def quarantine_by_file(lines: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ src AS (
     coalesce(trade_dt IS NOT NULL AND arrival_tm IS NOT NULL AND symbol IS NOT NULL AND event_tm IS NOT NULL
              AND event_seq_nb IS NOT NULL AND exchange IS NOT NULL, false) AS common_ok
   FROM typed
-), judged AS (
+), checked AS (
   SELECT *,
     coalesce(rec_type = 'T' AND common_ok AND trade_pr IS NOT NULL, false) AS t_ok,
     coalesce(rec_type = 'Q' AND common_ok AND bid_pr IS NOT NULL AND bid_size IS NOT NULL
@@ -69,7 +69,7 @@ src AS (
     CASE WHEN t_ok OR q_ok THEN rec_type ELSE 'B' END AS partition,
     CASE WHEN t_ok OR q_ok THEN NULL ELSE text END AS meta_data,
     source_file
-  FROM judged
+  FROM checked
 )"""
 
 _TRADES = _EVENTS + r""", trades AS (

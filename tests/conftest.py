@@ -25,7 +25,6 @@ def spark():
         builder.config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}/derby")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
