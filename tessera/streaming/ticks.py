@@ -9,9 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.plans.market import parse_feed_lines
 
 
-def feed_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Lines of every file that appears anywhere below ``landing``, as (source_file, line).
 
+    Each micro-batch takes at most ``max_files_per_trigger`` new files, so a backlog after
+    an outage is worked off in bounded batches rather than one huge one.
+
     Lines end at ``\\n`` only, so a carriage return stays on its line for the parser to
     drop. A file is identified by its full path: the same name delivered again in another
     folder is another delivery and is read again.

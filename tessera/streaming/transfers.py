@@ -39,8 +39,9 @@ def route(messages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def message_stream(spark: SparkSession, tables_dir: str, table_name: str = "transfer_messages",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message table as a stream of its Parquet files (new files are new messages)."""
+                   max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """The message table as a stream of its Parquet files (new files are new messages),
+    at most ``max_files_per_trigger`` files per micro-batch."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{table_name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -53,7 +54,8 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     (partition, offset, publish time, value as text). Needs the Spark Kafka connector on
     the classpath; the routing itself is the same as for files."""
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).options(**options).load())
+           .option("subscribe", topic).option("startingOffsets", starting_offsets)
+           .option("maxOffsetsPerTrigger", options.pop("maxOffsetsPerTrigger", "1000000")).options(**options).load())
     return raw.select(
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").cast("timestamp_ntz").alias("published_at"), F.col("value").cast("string").alias("value"),
