@@ -141,3 +141,23 @@ def test_football(cup):
     assert [tuple(r) for r in football.most_carded_match(cup).collect()] == [(1, 2)]
     assert football.goalkeeper_captains(cup).first()[0] == 1
     assert [r.player_name for r in football.substitutes_in(cup, 2, "NT").collect()] == ["Def E"]
+
+
+def test_union_aligned_pads_and_tags(spark):
+    from tessera.operators.relational import union_aligned
+
+    trades = spark.createDataFrame([("ABC", 5.0)], "symbol string, trade_pr double")
+    quotes = spark.createDataFrame([("ABC", 4.9, 5.1)], "symbol string, bid_pr double, ask_pr double")
+    rows = union_aligned([trades, quotes], tag="rec_type", tags=["T", "Q"]).collect()
+    got = sorted((r.rec_type, r.trade_pr, r.bid_pr, r.ask_pr) for r in rows)
+    assert got == [("Q", None, 4.9, 5.1), ("T", 5.0, None, None)]
+
+
+def test_sizing_conf_scales_with_input():
+    from tessera.session import sizing_conf
+
+    small = sizing_conf(50 * 10**6, cores=8)
+    large = sizing_conf(100 * 10**12, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(large["spark.sql.shuffle.partitions"]) == 100_000
+    assert large["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == large["spark.sql.shuffle.partitions"]
