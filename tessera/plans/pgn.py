@@ -131,6 +131,20 @@ def drop_incomplete_games(moves: DataFrame) -> DataFrame:
     return moves.join(incomplete, on="game_id", how="left_anti")
 
 
+def ply_eval_coverage(moves: DataFrame) -> DataFrame:
+    """Per month: plies, plies with an evaluation, mating plies (which never carry one),
+    and the share of non-mating plies that are evaluated. One partial aggregate."""
+    mating = F.col("move").endswith("#")
+    evaluated = F.col("eval") != "-"
+    return moves.groupBy("month").agg(
+        F.count(F.lit(1)).alias("plies"),
+        F.count_if(evaluated).alias("evaluated"),
+        F.count_if(mating).alias("mating"),
+        F.try_divide(F.count_if(evaluated & ~mating).cast("double"), F.count_if(~mating).cast("double"))
+        .alias("eval_share"),
+    )
+
+
 def chess_keys(games: DataFrame, moves: DataFrame) -> DataFrame:
     """Duplicate or NULL primary keys of ``games`` (game_id) and ``moves``
     (game_id, move_number), tagged with the table name."""
@@ -221,6 +235,11 @@ def complete_eval_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_incomplete_games(table(spark, tables_dir, "chess_moves")).select(*MOVE_COLUMNS)
 
 
+def ply_eval_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engine-evaluation coverage of the stored plies, per month."""
+    return ply_eval_coverage(table(spark, tables_dir, "chess_moves"))
+
+
 def chess_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate or NULL keys of the parsed games and moves."""
     evaluated = eval_games(table(spark, tables_dir, "pgn_records"))

@@ -75,3 +75,11 @@ FROM moves GROUP BY game_id, move_number HAVING count(*) > 1 OR game_id IS NULL
 COMPLETE_EVAL_MOVES_SQL = """
 SELECT * FROM chess_moves WHERE game_id NOT IN (
   SELECT game_id FROM chess_moves WHERE eval = '-' AND NOT ends_with(move, '#'))"""
+
+PLY_EVAL_SHARE_SQL = """
+SELECT month, count(*) AS plies, count(*) FILTER (WHERE eval <> '-') AS evaluated,
+  count(*) FILTER (WHERE ends_with(move, '#')) AS mating,
+  CASE WHEN count(*) FILTER (WHERE NOT ends_with(move, '#')) > 0
+       THEN (count(*) FILTER (WHERE eval <> '-' AND NOT ends_with(move, '#')))
+            / (count(*) FILTER (WHERE NOT ends_with(move, '#'))) END AS eval_share
+FROM chess_moves GROUP BY month"""

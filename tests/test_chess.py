@@ -14,6 +14,7 @@ CASES = [
     (pgn.pgn_moves_parse, pgn_sql.MOVES_PARSE_SQL),
     (pgn.chess_key_violations, pgn_sql.KEY_VIOLATIONS_SQL),
     (pgn.complete_eval_moves, pgn_sql.COMPLETE_EVAL_MOVES_SQL),
+    (pgn.ply_eval_share, pgn_sql.PLY_EVAL_SHARE_SQL),
     (chess.mate_in_one_games, chess_sql.MATE_GAMES_SQL),
     (chess.mate_in_one_game_moves, chess_sql.MATE_GAME_MOVES_SQL),
     (chess.mate_in_one_chances, chess_sql.CHANCES_SQL),
