@@ -40,10 +40,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
 def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: tuple(("" if x is None else str(x)) for x in r))
 
