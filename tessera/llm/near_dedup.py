@@ -204,6 +204,19 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, pairs_per_r
         "doc_id", F.lit(None).cast("long").alias("group_id"), F.lit(True).alias("keep")))
 
 
+def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row of ``docs``, with all columns, for each group of near-duplicates.
+
+    Rows are told apart by a hash of id and text, so null and repeated ids do no harm. Which row
+    of a group stays is arbitrary, but the same in every run.
+    """
+    keys = {"_row": F.xxhash64("doc_id", "text"), "_twin": F.xxhash64(F.lit(1), "doc_id", "text")}
+    keyed = docs.withColumns(keys)
+    kept = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), similarity).where("keep")
+    return (keyed.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi")
+            .dropDuplicates(["_row", "_twin"]).select(*docs.columns))
+
+
 def _first_of_each(entries: DataFrame, n: int) -> DataFrame:
     """The ``n`` least nodes of every bucket, found by partial aggregates."""
     least = F.slice(F.array_sort(F.collect_set("node")), 1, n)

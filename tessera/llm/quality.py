@@ -162,6 +162,19 @@ def score_quality(docs: DataFrame, model: Classifier) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
 
 
+def keep_good(docs: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all columns, that score at least ``threshold``."""
+    sent, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                features = np.array([describe(t or "") for t in batch.column(at).to_pylist()])
+                yield batch.filter(pa.array(sent.value.score(features) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every row of ``documents``, learnt from the training folds of ``labels``."""
     docs = table(spark, tables_dir, "documents")

@@ -190,35 +190,44 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
     return fit_chain([r["text"] for r in rows], [r["label"] for r in rows])
 
 
+class Scorer:
+    """Scores texts with a fitted chain. Each word's weight is looked up once."""
+
+    def __init__(self, chain: Chain, limit: int = 500_000):
+        self.chain, self.known, self.limit = chain, {}, limit
+
+    def words(self, texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The highest chance of a toxic word in each text, and the chances of all its words."""
+        words = [_WORD.findall(t) for t in texts]
+        if len(self.known) > self.limit:
+            self.known.clear()
+        for w in set().union(*words).difference(self.known):
+            self.known[w] = float(self.chain.weights[_features(w)].sum())
+        lengths = np.array([len(w) for w in words])
+        ends, some, best = np.cumsum(lengths), np.flatnonzero(lengths), np.zeros(len(words))
+        if not len(some):
+            return best, [best[:0] for _ in words]
+        scores = np.fromiter((self.known[w] for ws in words for w in ws), float, int(ends[-1]))
+        begins = (ends - lengths)[some]
+        chance = marginals(scores, begins, self.chain)
+        best[some] = np.maximum.reduceat(chance, begins)
+        return best, np.split(chance, ends[:-1])
+
+
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``spans``, the character ranges of the words whose
     chance reaches ``threshold``. Texts without words, and null texts, score 0."""
     model = docs.sparkSession.sparkContext.broadcast(chain)  # of fixed size
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted, known = model.value, {}
+        scorer = Scorer(model.value)
         ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for a, b in slices(texts):
-                words = [_WORD.findall(t) for t in texts[a:b]]
-                if len(known) > 500_000:
-                    known.clear()
-                for w in set().union(*words).difference(known):
-                    known[w] = float(fitted.weights[_features(w)].sum())
-                lengths = np.array([len(w) for w in words])
-                ends = np.cumsum(lengths)
-                some = np.flatnonzero(lengths)
-                best, spans = np.zeros(len(words)), [[] for _ in words]
-                if len(some):
-                    scores = np.fromiter((known[w] for ws in words for w in ws), float, int(ends[-1]))
-                    begins = (ends - lengths)[some]
-                    chance = marginals(scores, begins, fitted)
-                    best[some] = np.maximum.reduceat(chance, begins)
-                    for k in np.flatnonzero(best >= threshold):
-                        own = chance[ends[k] - lengths[k]:ends[k]]
-                        spans[k] = [{"start": m.start(), "end": m.end()}
-                                    for m, p in zip(_WORD.finditer(texts[a + k]), own) if p >= threshold]
+                best, chances = scorer.words(texts[a:b])
+                spans = [[{"start": m.start(), "end": m.end()} for m, p in zip(_WORD.finditer(t), own) if p >= threshold]
+                         if top >= threshold else [] for t, top, own in zip(texts[a:b], best, chances)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(best), pa.array(spans, ranges)],
                     names=["doc_id", "score", "spans"])
@@ -228,6 +237,20 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD)
         score, f"doc_id {kind}, score double, spans array<struct<start:int,end:int>>")
 
 
+def keep_clean(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all columns, that score below ``threshold``."""
+    model, at = docs.sparkSession.sparkContext.broadcast(chain), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model.value)
+        for batch in batches:
+            texts = [t or "" for t in batch.column(at).to_pylist()]
+            for a, b in slices(texts):
+                yield batch.slice(a, b - a).filter(pa.array(scorer.words(texts[a:b])[0] < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every row of ``documents``, learnt from the training folds of ``labels``."""
     docs = table(spark, tables_dir, "documents")
