@@ -111,7 +111,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 
 def _shingles(docs: DataFrame) -> DataFrame:
-    """``node`` and ``shingles``, the ascending hashes of the distinct shingles as bytes."""
+    """``node`` and ``shingles``, 32-bit hashes of the distinct shingles as bytes."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(0).to_pylist(), 6_000_000):
@@ -119,7 +119,7 @@ def _shingles(docs: DataFrame) -> DataFrame:
                 cuts = np.cumsum(np.bincount(text, minlength=b - a))[:-1]
                 yield pa.RecordBatch.from_pydict({
                     "node": whole.view(np.int64),
-                    "shingles": pa.array([x.tobytes() for x in np.split(element, cuts)], pa.binary())})
+                    "shingles": pa.array([x.tobytes() for x in np.split(element.astype("<u4"), cuts)], pa.binary())})
 
     return docs.select("text").mapInArrow(read, "node long, shingles binary")
 
@@ -130,7 +130,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                x, y = (np.frombuffer(s.as_buffer(), "<u4") for s in (x, y))
                 both = np.sort(np.concatenate([x, y]))
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(common >= least * (len(both) - common))
@@ -141,18 +141,77 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             .mapInArrow(verify, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, pairs_per_row: int = 4) -> DataFrame:
+def _common(x: list[np.ndarray], y: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many elements each set of ``x`` shares with each set of ``y``."""
+    sizes = np.array([len(s) for s in (*x, *y)])
+    _, code, n = np.unique(np.concatenate([*x, *y]), return_inverse=True, return_counts=True)
+    row, twice = np.repeat(np.arange(len(sizes)), sizes), n > 1
+    column = np.where(twice, np.cumsum(twice) - 1, -1)[code]
+    total = np.zeros((len(x), len(y)), "f4")
+    for a in range(0, int(twice.sum()), width):
+        own = (column >= a) & (column < a + width)
+        has = np.zeros((len(sizes), width), "f4")
+        has[row[own], column[own] - a] = 1
+        total += has[:len(x)] @ has[len(x):].T
+    return total
+
+
+def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Few pairs ``(row, column)`` that connect all that the given matrix connects."""
+    pairs, left = [], linked.any(1)
+    while left.any():
+        rows = np.zeros(len(left), bool)
+        rows[np.argmax(left)] = True
+        reached = 0
+        while rows.sum() > reached:
+            reached = rows.sum()
+            columns = linked[rows].any(0)
+            rows |= linked[:, columns].any(1)
+        pairs += [(np.argmax(rows), c) for c in np.flatnonzero(columns)]
+        pairs += [(r, np.argmax(linked[r])) for r in np.flatnonzero(rows)]
+        left &= ~rows
+    return pairs
+
+
+def _linked_in_blocks(entries: DataFrame, sets: DataFrame, least: float, block: int = 512) -> DataFrame:
+    """Links between the outsiders of large buckets and all their members. Both are dealt into
+    blocks, a task compares two blocks at a time and returns only what connects them."""
+    def link(rows: pa.Table) -> pa.Table:
+        lead = rows["lead"].to_numpy()
+        node, group = rows["node"].to_numpy(), rows["group"].to_numpy()
+        found = [np.frombuffer(x.as_buffer(), "<u4") for x in rows["shingles"].combine_chunks()]
+        x, y = np.flatnonzero(lead), np.flatnonzero(~lead)
+        pairs = []
+        if len(x) and len(y):
+            common, sizes = _common([found[k] for k in x], [found[k] for k in y]), np.array([len(f) for f in found])
+            alike = common >= least * (sizes[x][:, None] + sizes[y] - common)
+            pairs = _spanning(alike & (group[x][:, None] != group[y]))
+        return pa.table({"a": pa.array([node[x[i]] for i, _ in pairs], pa.int64()),
+                         "b": pa.array([node[y[j]] for _, j in pairs], pa.int64())})
+
+    blocks = lambda n: F.ceil(F.col(n) / block).cast("int")
+    own, every = lambda n: F.pmod(F.xxhash64("node"), blocks(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    known = entries.join(sets, "node")
+    leading = known.where("outsider").withColumns({"i": own("outsiders"), "lead": F.lit(True)}).withColumn("j", every("n"))
+    others = known.withColumns({"j": own("n"), "lead": F.lit(False)}).withColumn("i", every("outsiders"))
+    columns = ("bucket", "i", "j", "lead", "node", "group", "shingles")
+    return (leading.select(*columns).unionAll(others.select(*columns)).groupBy("bucket", "i", "j")
+            .applyInArrow(link, "a long, b long"))
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, small: int = 32) -> DataFrame:
     """The duplicate group of every document: ``doc_id``, ``group_id`` (the least id of the
     group) and ``keep``, true for one document of each group.
 
     Documents are linked if their sets of five-word shingles have a Jaccard similarity of at
     least ``similarity``; linked documents share a group. Equal word sequences, also empty
-    ones, are one node from the start. In each band's buckets a few leaders are compared with
-    all others; once everything in a bucket hangs together, or few pairs are left and all of
-    them were compared, it is done. Leaders double from turn to turn, so large groups of
-    copies cost a comparison each, and no pair of different groups is left out. Documents with
-    a null id cannot be told apart; they have a null group and are kept. Repeated rows share a
-    group, and all rows of the kept id are kept.
+    ones, are one node from the start. In each band's buckets one leader is compared with all
+    others, which links large groups of copies at a comparison each. Where a bucket does not
+    hang together after that, the members outside its largest group are compared with all
+    others, in blocks if there are more than ``small`` members. So no pair of a bucket is left
+    out unless it is connected already. Documents with a null id cannot be told apart; they
+    have a null group and are kept. Repeated rows share a group, and all rows of the kept id
+    are kept.
     """
     spark, root = docs.sparkSession, work_path(docs.sparkSession, "near_dedup")
 
@@ -160,44 +219,38 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, pairs_per_r
         frame.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
+    def compared(entries: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Links between ``leaders`` and the other ``entries`` of their buckets."""
+        leading = leaders.select("bucket", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"))
+        alike = F.least("size", "a_size") >= similarity * F.greatest("size", "a_size")
+        pairs = (entries.join(leading, "bucket").where((F.col("group") != F.col("a_group")) & alike)
+                 .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+        return _similar(pairs, sets, similarity)
+
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(_sketches(docs.where("doc_id is not null")), "sketches")
     nodes = sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
                                          F.first("bands").alias("bands"))
     entries = nodes.select("node", "doc_id", "size", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    open_ = stored(entries.join(shared, "bucket"), "buckets-0")
-    wanted = open_.select("doc_id").distinct()
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
+    buckets = stored(entries.join(shared.drop("n"), "bucket").withColumn("group", F.col("node")), "buckets")
+    wanted = buckets.select("doc_id").distinct()
     sets = stored(_shingles(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["node"]), "shingles")
-    budget = pairs_per_row * max(1000, sketches.count())
-    links, group, turn = None, None, 0
-    while True:
-        # Buckets whose members hang together need no more comparisons.
-        marked = open_.drop("group")
-        marked = (marked.join(group, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-                  if group is not None else marked.withColumn("group", F.col("node")))
-        spread = marked.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-        spread = spread.where("low < high")
-        open_ = stored(marked.join(spread.select("bucket", "n"), "bucket"), f"buckets-{turn + 1}")
-        left = open_.groupBy("bucket").agg((F.first("n") * (F.first("n") - 1) / 2).alias("pairs")).agg(F.sum("pairs")).first()[0]
-        if not left:
-            break
-        all_pairs = left <= budget
-        leaders = open_ if all_pairs else _first_of_each(open_, 1 << turn)
-        chosen = leaders.select("bucket", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"))
-        fits = F.least("size", "a_size") >= similarity * F.greatest("size", "a_size")
-        pairs = (open_.drop("n").join(chosen, "bucket").where((F.col("node") != F.col("a")) & (F.col("group") != F.col("a_group")) & fits)
-                 .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-        found = stored(_similar(pairs, sets, similarity), f"links-{turn}")
-        links = found if links is None else links.unionAll(found)
-        group = stored(connected_components(links), f"groups-{turn}").withColumnRenamed("component", "component")
-        if all_pairs:
-            break
-        open_ = open_.drop("n").join(leaders.select("bucket", "node"), ["bucket", "node"], "left_anti")
-        turn += 1
-    member = sketches.select("doc_id", "node")
-    member = (member.join(group, "node", "left").select("doc_id", F.coalesce("component", "node").alias("group"))
-              if group is not None else member.select("doc_id", F.col("node").alias("group")))
+    links = stored(compared(buckets, buckets.where("node = leader")), "links")
+    groups = stored(connected_components(links), "groups")
+
+    marked = (buckets.select("bucket", "node", "size").join(groups, "node", "left")
+              .withColumn("group", F.coalesce("component", "node")).drop("component"))
+    sizes = marked.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    spread = (sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("top"))
+              .select("bucket", "n", (F.col("n") - F.col("top.n")).alias("outsiders"), F.col("top.group").alias("most")).where("outsiders > 0"))
+    open_ = stored(marked.join(spread, "bucket").withColumn("outsider", F.col("group") != F.col("most")), "open")
+    few, many = open_.where(F.col("n") <= small), open_.where(F.col("n") > small)
+    more = stored(compared(few, few.where("outsider")).unionAll(_linked_in_blocks(many, sets, similarity)), "more_links")
+    groups = stored(connected_components(links.unionAll(more)), "all_groups")
+
+    member = (sketches.select("doc_id", "node").join(groups, "node", "left")
+              .select("doc_id", F.coalesce("component", "node").alias("group")))
     least = member.groupBy("group").agg(F.min("doc_id").alias("group_id"))
     grouped = member.join(least, "group").select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("keep"))
     return grouped.unionAll(docs.where("doc_id is null").select(
@@ -217,18 +270,6 @@ def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
             .dropDuplicates(["_row", "_twin"]).select(*docs.columns))
 
 
-def _first_of_each(entries: DataFrame, n: int) -> DataFrame:
-    """The ``n`` least nodes of every bucket, found by partial aggregates."""
-    least = F.slice(F.array_sort(F.collect_set("node")), 1, n)
-    if n == 1:
-        chosen = entries.groupBy("bucket").agg(F.min("node").alias("node"))
-    else:
-        salted = entries.groupBy("bucket", F.pmod("node", F.lit(4096)).alias("salt")).agg(least.alias("few"))
-        chosen = (salted.groupBy("bucket").agg(F.slice(F.array_sort(F.flatten(F.collect_list("few"))), 1, n).alias("few"))
-                  .select("bucket", F.explode("few").alias("node")))
-    return entries.join(chosen, ["bucket", "node"])
-
-
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents``."""
     return near_duplicates(table(spark, tables_dir, "documents"))
