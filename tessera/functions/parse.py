@@ -32,6 +32,15 @@ def strict_decimal(s: Column, precision: int = 18, scale: int = 6) -> Column:
     return s.try_cast(f"decimal({precision},{scale})")
 
 
-def null_if_marker(s: Column, *markers: str) -> Column:
-    """NULL where ``s`` equals one of the missing-value ``markers`` (such as ``?``)."""
-    return F.when(~s.isin(*markers), s)
+def json_object(text: Column) -> Column:
+    """The text as a variant holding an array of one object; NULL unless the whole text is one
+    JSON object. Within brackets, text after the object no longer parses."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1
+    return F.when(single & F.schema_of_variant(parsed).startswith("ARRAY<OBJECT<"), parsed)
+
+
+def is_flat(parsed: Column) -> Column:
+    """Whether the values of a ``json_object`` are strings, numbers or null."""
+    schema = F.schema_of_variant(parsed)
+    return F.coalesce(schema.rlike(r"^ARRAY<OBJECT<[^<>]*>>$") & ~schema.rlike(": BOOLEAN"), F.lit(False))

@@ -8,16 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def field(parts: Column, i: int) -> Column:
-    """Element ``i`` (0-based) of an array, NULL when the array is shorter."""
-    return F.get(parts, F.lit(i))
-
-
-def extract(s: Column, pattern: str, group: int = 1) -> Column:
-    """First match of ``pattern`` (capture ``group``), NULL when nothing matches."""
-    return F.nullif(F.regexp_extract(s, pattern, group), F.lit(""))
-
-
 def tag_value(text: Column, name: str) -> Column:
     """Value of the tag line ``[name "value"]`` inside a multi-line text (the text between
     the quotes); NULL when no such line exists. The name must match exactly, so ``White``

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,21 +12,14 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     """Keep, per ``keys``, every row whose ``order`` tuple (ascending) equals the smallest one
     of its key; tied rows all survive. Applying it twice changes nothing.
 
-    The smallest tuple per key is a partial aggregate (combined map-side, so many copies
-    of one key shrink before the shuffle) and is joined back on the key. A key holding a
-    large share of all rows is then a skewed join partition, which adaptive execution
-    splits over several tasks, instead of one window partition sorted in one task.
-    NULL keys form their own group, as in a window.
+    Equal rows are first collapsed to one with a count, which combines map-side, so an event
+    delivered very often is a few rows from then on. The rank is limited before its shuffle
+    too. NULL keys form their own group.
     """
-    rank_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    firsts = df.groupBy(*keys).agg(F.min(rank_key).alias("__first"))
-    firsts = firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first")
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
-        cond = c if cond is None else cond & c
-    joined = df.join(firsts, on=cond, how="inner")
-    return joined.where(rank_key.eqNullSafe(F.col("__first"))).drop("__first", *[f"__k_{k}" for k in keys])
+    ranked = Window.partitionBy(*keys).orderBy(*order)
+    counted = df.groupBy(*df.columns).agg(F.count("*").cast("int").alias("__copies"))
+    firsts = counted.withColumn("__rank", F.rank().over(ranked)).where(F.col("__rank") == 1)
+    return firsts.select(*df.columns, F.explode(F.array_repeat(F.lit(0), F.col("__copies"))).alias("__copy")).drop("__copy")
 
 
 def keep_one(df: DataFrame, keys: Sequence[str], best: Sequence[Column]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.asof import asof_join
@@ -13,6 +13,11 @@ from tessera.operators.timekeys import MICROS_PER_MINUTE, choose_buckets, epoch_
 __all__ = ["trailing_mean", "epoch_micros", "time_bucket", "MICROS_PER_MINUTE"]
 
 
+def _mean(total: Column, count: Column) -> Column:
+    """The same division in every plan, so that the plan never shows in the result."""
+    return total.cast("double") / F.nullif(count, F.lit(0))
+
+
 def trailing_mean(df: DataFrame, by: Sequence[str], time: str, value: str, span_minutes: int = 30,
                   out: str = "mov_avg", bucket_minutes: int | str | None = "auto") -> DataFrame:
     """Add ``out`` = mean of ``value`` over the rows of the same ``by`` group whose ``time``
@@ -37,7 +42,7 @@ def trailing_mean(df: DataFrame, by: Sequence[str], time: str, value: str, span_
     v = F.col(value)
     if bucket_minutes is None:
         w = Window.partitionBy(*by).orderBy("__t").rangeBetween(-span, 0)
-        return df.withColumn("__t", epoch_micros(F.col(time))).withColumn(out, F.avg(v).over(w).cast("double")).drop("__t")
+        return df.withColumn("__t", epoch_micros(F.col(time))).withColumn(out, _mean(F.sum(v).over(w), F.count(v).over(w))).drop("__t")
 
     width = bucket_minutes * MICROS_PER_MINUTE
     keyed = (
@@ -62,4 +67,4 @@ def trailing_mean(df: DataFrame, by: Sequence[str], time: str, value: str, span_
                       bucket_minutes=bucket_minutes, right_time="__src_time")
     total = F.col("__p") - F.coalesce(F.col("__p0"), F.lit(0))
     count = F.col("__n") - F.coalesce(F.col("__n0"), F.lit(0))
-    return found.withColumn(out, (total / count).cast("double")).drop("__p", "__n", "__from", "__p0", "__n0")
+    return found.withColumn(out, _mean(total, count)).drop("__p", "__n", "__from", "__p0", "__n0")

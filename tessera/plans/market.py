@@ -19,6 +19,7 @@ casts, so the ingest is one map-only stage that scales with the number of files.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +27,14 @@ from pyspark.sql.types import (
     DateType, DecimalType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType,
 )
 
-from tessera.functions.parse import strict_date, strict_decimal, strict_int, strict_timestamp
+from tessera.functions.parse import is_flat, json_object, strict_date, strict_decimal, strict_int, strict_timestamp
 from tessera.operators.asof import asof_join
 from tessera.operators.dedup import keep_first, keep_one
 from tessera.operators.timekeys import choose_buckets
 from tessera.operators.windows import trailing_mean
 from tessera.plans.tables import table
 from tessera.session import work_path
-from tessera.sources.files import replace_partitions, spread, write_partitioned
+from tessera.sources.files import empty_partitions, replace_partitions, spread, write_partitioned
 
 PRICE = DecimalType(18, 6)
 
@@ -97,7 +98,7 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
         path.alias("__source"),
         text.alias("__text"),
         F.when(is_csv, F.split(text, ",", -1)).alias("__c"),
-        F.when(is_json, F.from_json(text, JSON_FIELDS)).alias("__j"),
+        F.when(is_json & is_flat(json_object(text)), F.from_json(text, JSON_FIELDS)).alias("__j"),
     )
     c = F.col("__c")
     j = F.col("__j")
@@ -196,7 +197,7 @@ def land_quotes(events: DataFrame) -> DataFrame:
 def reduce_quotes(quotes: DataFrame) -> DataFrame:
     """One quote per event key: the earliest arrival, then the highest bid_pr, ask_pr,
     bid_size and ask_size. A partial aggregate, so hot symbols combine map-side."""
-    best = [F.col("arrival_tm"), -F.col("bid_pr"), -F.col("ask_pr"), -F.col("bid_size"), -F.col("ask_size")]
+    best = [F.col("arrival_tm"), -F.col("bid_pr"), -F.col("ask_pr"), -F.col("bid_size").cast("long"), -F.col("ask_size").cast("long")]
     return keep_one(quotes.select(*QUOTE_COLUMNS), EVENT_KEY, best).select(*QUOTE_COLUMNS)
 
 
@@ -218,14 +219,16 @@ def prior_closes(trades: DataFrame) -> DataFrame:
     )
 
 
-def enrich_quotes(quotes: DataFrame, averaged: DataFrame, bucket_minutes: int | str | None = "auto") -> DataFrame:
+def enrich_quotes(quotes: DataFrame, averaged: DataFrame, bucket_minutes: int | str | None = "auto",
+                  strict: bool = True) -> DataFrame:
     """Every quote with ``last_trade_pr`` and ``last_mov_avg_pr`` of the latest trade of the
     same day, symbol and exchange strictly before it (then highest sequence number, then
-    highest price); NULL when there is none. The average is the trade's own."""
+    highest price); NULL when there is none. The average is the trade's own. Unless ``strict``, a
+    trade at the quote's exact time counts too."""
     out = asof_join(
         quotes, averaged, BOOK, "event_tm",
         payload={"last_trade_pr": "trade_pr", "last_mov_avg_pr": "mov_avg_pr"},
-        tie_break=["event_seq_nb", "trade_pr"], strict=True, bucket_minutes=bucket_minutes,
+        tie_break=["event_seq_nb", "trade_pr"], strict=strict, bucket_minutes=bucket_minutes,
     )
     return out.select(*ENRICHED_COLUMNS)
 
@@ -249,41 +252,39 @@ def end_of_day(lines: DataFrame, out_root: str, dates: Sequence[str] | None = No
     Lands ``events`` (by record type), ``trades``, ``quotes`` and ``trade_averages`` (by
     day) and ``quote_movement`` (by day) below ``out_root``; each landed table is read back, which
     also cuts the lineage, so a lost executor re-reads a table instead of re-parsing feeds.
-    Output partitions are replaced one day at a time, so rerunning a day reproduces it and
-    leaves other days alone. ``dates`` (``yyyy-MM-dd``) selects the processing days, by
-    default every day present; trades of the day before each are read only for its prior
-    close. Any failure raises and stops the run before later stages.
+    ``dates`` (``yyyy-MM-dd``) are the processing days, by default every day in ``lines``. Only
+    their partitions are replaced, also by nothing where a day has no rows. Lines of other
+    days change nothing stored; those of the day before count, with its stored trades, for the
+    prior close. Any failure raises and stops the run before later stages.
     """
     spark = lines.sparkSession
     root = out_root.rstrip("/")
     write_partitioned(parse_feed_lines(lines), f"{root}/events", "partition")
     events = spark.read.schema(EVENT_SCHEMA).parquet(f"{root}/events")
     bucket_minutes = book_buckets(events, bucket_minutes)
-    replace_partitions(clean_trades(events), f"{root}/trades", "trade_dt")
-    replace_partitions(land_quotes(events), f"{root}/quotes", "trade_dt")
-    trades = spark.read.schema(_schema(TRADE_COLUMNS)).parquet(f"{root}/trades")
-    quotes = spark.read.schema(_schema(QUOTE_COLUMNS)).parquet(f"{root}/quotes")
-
-    if dates:
-        days = [F.lit(d).cast("date") for d in dates]
-        quotes = quotes.where(F.col("trade_dt").isin(*days))
-        day_trades = trades.where(F.col("trade_dt").isin(*days))
-        eve_trades = trades.where(F.date_add("trade_dt", 1).isin(*days))
-    else:
-        day_trades = eve_trades = trades
+    known = {r["trade_dt"]: r for r in events.where("trade_dt is not null").groupBy("trade_dt").agg(
+        F.count_if(F.col("partition") == "T").alias("trades"), F.count_if(F.col("partition") == "Q").alias("quotes")).collect()}
+    days = sorted({date.fromisoformat(str(d)) for d in dates} if dates is not None else known)
+    today = F.col("trade_dt").isin(days)
+
+    def land(df: DataFrame, name: str, counted: str) -> DataFrame:
+        replace_partitions(df, f"{root}/{name}", "trade_dt")
+        empty_partitions(df, f"{root}/{name}", "trade_dt", [d for d in days if d not in known or not known[d][counted]])
+        return spark.read.schema(_schema(df.columns)).parquet(f"{root}/{name}")
+
+    all_trades = land(clean_trades(events.where(today)), "trades", "trades")
+    quotes = land(land_quotes(events.where(today)), "quotes", "quotes").where(today)
+    trades = all_trades.where(today)
+    eve = F.col("trade_dt").isin([d - timedelta(1) for d in days]) & ~today
+    late = events.where(eve & (F.col("partition") == "T")).select(*TRADE_COLUMNS)
+    before = keep_first(all_trades.where(eve).select(*TRADE_COLUMNS).unionByName(late), EVENT_KEY, [F.col("arrival_tm")])
 
     # The averages are landed too: the as-of join reads its trade side twice (per-bucket
     # summary and main pass), and a stored table makes the second read a plain scan.
-    replace_partitions(moving_average(day_trades, span_minutes, bucket_minutes), f"{root}/trade_averages", "trade_dt")
-    averaged = spark.read.schema(_schema(AVERAGE_COLUMNS)).parquet(f"{root}/trade_averages")
-    if dates:
-        averaged = averaged.where(F.col("trade_dt").isin(*days))
+    averaged = land(moving_average(trades, span_minutes, bucket_minutes), "trade_averages", "trades").where(today)
     enriched = enrich_quotes(reduce_quotes(quotes), averaged, bucket_minutes)
-    result = add_movement(enriched, prior_closes(eve_trades))
-    replace_partitions(result, f"{root}/quote_movement", "trade_dt")
-    done = quotes.select("trade_dt").distinct()
-    stored = spark.read.schema(_schema(MOVEMENT_COLUMNS)).parquet(f"{root}/quote_movement")
-    return stored.join(done, on="trade_dt", how="left_semi").select(*MOVEMENT_COLUMNS)
+    closes = prior_closes(trades.select(*TRADE_COLUMNS).unionByName(before))
+    return land(add_movement(enriched, closes), "quote_movement", "quotes").where(today).select(*MOVEMENT_COLUMNS)
 
 
 def _schema(columns: Sequence[str]) -> StructType:
@@ -298,8 +299,8 @@ def _schema(columns: Sequence[str]) -> StructType:
 
 # Reports over the input tables -------------------------------------------------------
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_feed_lines(spread(table(spark, tables_dir, "tick_lines")))
+def _events(spark: SparkSession, tables_dir: str, lines: str = "tick_lines") -> DataFrame:
+    return parse_feed_lines(spread(table(spark, tables_dir, lines)))
 
 
 def book_buckets(events: DataFrame, bucket_minutes: int | str | None = "auto") -> int | None:
@@ -310,14 +311,21 @@ def book_buckets(events: DataFrame, bucket_minutes: int | str | None = "auto") -
     return choose_buckets(bucket_minutes, [books], BOOK)
 
 
-def _landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _landed_events(spark: SparkSession, tables_dir: str, lines: str = "tick_lines") -> DataFrame:
     """Events parsed once and landed by record type, for reports that read both trades and
     quotes: each branch then reads only its own partition instead of re-parsing."""
     out = work_path(spark, "tick_events")
-    write_partitioned(_events(spark, tables_dir), out, "partition")
+    write_partitioned(_events(spark, tables_dir, lines), out, "partition")
     return spark.read.schema(EVENT_SCHEMA).parquet(out)
 
 
+def _landed_trades(events: DataFrame) -> DataFrame:
+    """Cleaned trades stored once, for reports that use them twice."""
+    out = work_path(events.sparkSession, "trades")
+    clean_trades(events).write.parquet(out)
+    return events.sparkSession.read.parquet(out)
+
+
 def tick_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every feed line, land the events partitioned by record type (T, Q, B) and
     return the landed table."""
@@ -339,14 +347,14 @@ def trade_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned trades, landed by trade day and returned from storage."""
     out = work_path(spark, "trades")
-    write_partitioned(clean_trades(_landed_events(spark, tables_dir)), out, "trade_dt")
+    write_partitioned(clean_trades(_landed_events(spark, tables_dir)), out, "trade_dt", few_files=True)
     return spark.read.schema(_schema(TRADE_COLUMNS)).parquet(out).select(*TRADE_COLUMNS)
 
 
 def quote_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes, landed by trade day and returned from storage."""
     out = work_path(spark, "quotes")
-    write_partitioned(land_quotes(_events(spark, tables_dir)), out, "trade_dt")
+    write_partitioned(land_quotes(_events(spark, tables_dir)), out, "trade_dt", few_files=True)
     return spark.read.schema(_schema(QUOTE_COLUMNS)).parquet(out).select(*QUOTE_COLUMNS)
 
 
@@ -368,11 +376,20 @@ def quote_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_quotes(land_quotes(events), moving_average(clean_trades(events), bucket_minutes=buckets), buckets)
 
 
+def quote_enrichment_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same for the feed whose quotes and trades share a clock: a trade at the quote's exact
+    time matches."""
+    events = _landed_events(spark, tables_dir, "aligned_tick_lines")
+    buckets = book_buckets(events)
+    averaged = moving_average(clean_trades(events), bucket_minutes=buckets)
+    return enrich_quotes(land_quotes(events), averaged, buckets, strict=False)
+
+
 def quote_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched quotes with their movement against the prior close."""
     events = _landed_events(spark, tables_dir)
     buckets = book_buckets(events)
-    trades = clean_trades(events)
+    trades = _landed_trades(events)
     return add_movement(enrich_quotes(land_quotes(events), moving_average(trades, bucket_minutes=buckets), buckets),
                         prior_closes(trades))
 
@@ -380,3 +397,8 @@ def quote_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_of_day_quotes(spark: SparkSession, tables_dir: str, dates: Sequence[str] | None = None) -> DataFrame:
     """The whole daily job over the feed lines, landing below the working folder."""
     return end_of_day(spread(table(spark, tables_dir, "tick_lines")), work_path(spark, "end_of_day"), dates)
+
+
+def end_of_day_quotes_by_date(spark: SparkSession, tables_dir: str, day: str = "2024-03-05") -> DataFrame:
+    """The daily job run for one named processing day."""
+    return end_of_day_quotes(spark, tables_dir, [day])

@@ -17,7 +17,8 @@ from tessera.functions.text import collapse_ws, tag_arrays, tag_lookup, tag_valu
 from tessera.operators.relational import key_violations
 from tessera.operators.reshape import computed_once
 from tessera.plans.tables import table
-from tessera.sources.files import replace_partitions, write_csv
+from tessera.session import work_path
+from tessera.sources.files import empty_partitions, replace_partitions, write_csv, write_partitioned
 from tessera.sources.text import read_months
 
 GAME_COLUMNS = ["game_type", "game_id", "utc_date", "utc_time", "white", "black", "result",
@@ -79,7 +80,7 @@ def parse_games(records: DataFrame) -> DataFrame:
     return tags.select(
         F.get(F.split(F.col("Event"), " "), F.lit(1)).alias("game_type"),
         F.substring_index(F.col("Site"), "/", -1).alias("game_id"),
-        strict_date(F.translate(F.col("UTCDate"), ".", "-")).alias("utc_date"),
+        F.when(F.col("UTCDate").contains("."), strict_date(F.translate(F.col("UTCDate"), "-.", " -"))).alias("utc_date"),
         F.col("UTCTime").alias("utc_time"),
         F.col("White").alias("white"),
         F.col("Black").alias("black"),
@@ -190,7 +191,10 @@ def ingest_records(records: DataFrame, root: str, csv_rows_per_file: int | None
     replace_partitions(moves, f"{root}/moves", "month")
     # The months read: at most one per month of the requested range, so this list is
     # metadata, and the stored tables are narrowed by partition pruning, not a join.
-    month_list = sorted(r.month for r in staged.select("month").distinct().collect() if r.month)
+    counts = {r["month"]: r["n"] for r in staged.groupBy("month").agg(F.count("record").alias("n")).collect() if r["month"]}
+    month_list, without = sorted(counts), sorted(m for m, n in counts.items() if not n)
+    empty_partitions(games, f"{root}/games", "month", without)
+    empty_partitions(moves, f"{root}/moves", "month", without)
     months = spark.createDataFrame([(m,) for m in month_list], "month string")
     stored_games = spark.read.parquet(f"{root}/games").where(F.col("month").isin(month_list))
     stored_moves = spark.read.parquet(f"{root}/moves").where(F.col("month").isin(month_list))
@@ -220,14 +224,21 @@ def pgn_eval_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eval_coverage(table(spark, tables_dir, "pgn_records"))
 
 
+def _stored_by_month(parsed: DataFrame, name: str) -> DataFrame:
+    """``parsed`` as read back from a table partitioned by month."""
+    out = work_path(parsed.sparkSession, name)
+    write_partitioned(parsed, out, "month", few_files=True)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(out).select(*parsed.columns)
+
+
 def pgn_games_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed games row per evaluated record."""
-    return parse_games(eval_games(table(spark, tables_dir, "pgn_records")))
+    """One typed games row per evaluated record, stored by month."""
+    return _stored_by_month(parse_games(eval_games(table(spark, tables_dir, "pgn_records"))), "games")
 
 
 def pgn_moves_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per ply of every evaluated record."""
-    return parse_moves(eval_games(table(spark, tables_dir, "pgn_records")))
+    """One row per ply of every evaluated record, stored by month."""
+    return _stored_by_month(parse_moves(eval_games(table(spark, tables_dir, "pgn_records"))), "moves")
 
 
 def complete_eval_moves(spark: SparkSession, tables_dir: str) -> DataFrame:

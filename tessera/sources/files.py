@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,33 +30,40 @@ def read_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.parquet(*([path] if isinstance(path, str) else path))
 
 
-def write_partitioned(df: DataFrame, path: str, by: str | list[str], mode: str = "overwrite") -> None:
-    """Parquet partitioned by ``by``.
+def write_partitioned(df: DataFrame, path: str, by: str | list[str], mode: str = "overwrite",
+                      few_files: bool = False) -> None:
+    """Parquet partitioned by ``by``; overwriting replaces the whole dataset.
 
-    Each task writes its own rows straight into the partition folders: no shuffle is added
-    to cluster them, because partition columns here have few values (a record type, a
-    day) and clustering by them would funnel a whole partition through one task.
+    By default each task writes its own rows, which adds no shuffle and suits few partition
+    values. With ``few_files`` rows are first gathered by partition; large partitions are still
+    split over several tasks.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    df.write.mode(mode).partitionBy(*cols).parquet(path)
+    if few_files:
+        df = df.hint("rebalance", *cols)
+    df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, by: str | list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` and leave every other one alone."""
+    """Overwrite only the partitions present in ``df`` and leave every other one alone. Each gets
+    few files, however many tasks computed it."""
     cols = [by] if isinstance(by, str) else list(by)
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Overwrite an unpartitioned dataset."""
-    df.write.mode("overwrite").parquet(path)
+def empty_partitions(df: DataFrame, path: str, by: str, values: Iterable) -> None:
+    """Replace the given partitions by empty ones with the columns of ``df``."""
+    for value in values:
+        df.limit(0).drop(by).write.mode("overwrite").parquet(f"{path}/{by}={value}")
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int | None = None, header: bool = True,
               mode: str = "overwrite", partition_by: str | list[str] | None = None) -> None:
-    """CSV files of at most ``rows_per_file`` rows each (the writer rolls to a new file)."""
+    """CSV files of at most ``rows_per_file`` rows each (the writer rolls to a new file).
+    With ``partition_by``, overwriting replaces only the partitions present in ``df``."""
     writer = df.write.mode(mode).option("header", str(header).lower())
+    writer = writer.option("partitionOverwriteMode", "dynamic" if partition_by else "static")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(rows_per_file))
     if partition_by:

@@ -36,7 +36,7 @@ def read_records(spark: SparkSession, paths: str | list[str], start: str = '[Eve
     df = spark.read.option("lineSep", start).text(paths)
     body = F.col("value")
     return (
-        df.where(F.length(F.trim(body)) > 0)
+        df.where(body.rlike(r"\S"))
         .select(
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_name").alias("archive"),
@@ -87,7 +87,7 @@ def read_months(spark: SparkSession, template: str, first: str, last: str,
         raise ValueError(f"empty month range {first}..{last}")
     df = spark.read.option("lineSep", start).text(template.format(month="{" + ",".join(months) + "}"))
     return (
-        df.where(F.length(F.trim("value")) > 0)
+        df.where(F.col("value").rlike(r"\S"))
         .select(
             F.col("_metadata.file_path").alias("archive"),
             F.concat(F.lit(start), F.col("value")).alias("record"),

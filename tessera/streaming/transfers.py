@@ -3,18 +3,16 @@ invalid topics, decided by its amount."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tessera.functions.parse import json_object
 from tessera.session import work_path
 
 THRESHOLD = 900.0
-# Only the amount is read; strict JSON (no single quotes, no NaN tokens), and a quoted
-# number does not convert to a double, so it reads as NULL.
-AMOUNT = StructType([StructField("amount", DoubleType())])
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 ROUTE_COLUMNS = ["kafka_partition", "kafka_offset", "value", "route"]
 MESSAGE_SCHEMA = "kafka_partition int, kafka_offset bigint, published_at timestamp_ntz, value string"
 
@@ -23,13 +21,12 @@ def route_of(value: Column, threshold: float = THRESHOLD) -> Column:
     """``invalid`` when the value is NULL, not a JSON object, or has no numeric amount;
     else ``fraud`` when amount >= threshold, else ``legit``. Currency and other keys are
     ignored; integers count as numbers."""
-    amount = F.from_json(value, AMOUNT, STRICT_JSON)["amount"]
-    is_object = F.ltrim(value).startswith("{")
-    return (
-        F.when(value.isNull() | ~is_object | amount.isNull(), "invalid")
-        .when(amount >= F.lit(threshold), "fraud")
-        .otherwise("legit")
-    )
+    parsed = json_object(value)
+    amount = lambda kind: F.try_variant_get(parsed, "$[0].amount", kind)
+    numeric = F.schema_of_variant(amount("variant")).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    # Compared as a decimal where it fits, as 899.99... with many digits rounds up to 900 as a double.
+    high = F.coalesce(amount("decimal(38,28)") >= F.lit(Decimal(str(threshold))), amount("double") >= threshold)
+    return F.when(~F.coalesce(numeric, F.lit(False)), "invalid").when(high, "fraud").otherwise("legit")
 
 
 def route(messages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -40,12 +37,12 @@ def route(messages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def message_stream(spark: SparkSession, tables_dir: str, table_name: str = "transfer_messages",
                    max_files_per_trigger: int | None = 1000) -> DataFrame:
-    """The message table as a stream of its Parquet files (new files are new messages),
-    at most ``max_files_per_trigger`` files per micro-batch."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{table_name}*.parquet")
+    """The message table, one file or a folder of them, as a stream of its Parquet files (new
+    files are new messages), at most ``max_files_per_trigger`` files per micro-batch."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{table_name}*.parquet")
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
