@@ -29,12 +29,13 @@ class TextEncoder:
     The table is emptied when it holds ``limit`` words, which bounds its memory.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.tab = self.tokenizer.encode("\t", add_special_tokens=False).ids[0]
         self.limit = limit
         self.words: dict[str, bytes] = {}
 
@@ -42,6 +43,18 @@ class TextEncoder:
         done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in done]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that each start with a space. They are encoded as one text with tabs
+        between them, as the tokenizer never joins a tab with a word or with the space after it."""
+        joined = [w for w in words if "\t" not in w and not w[-1].isspace()]
+        ids = np.array(self.tokenizer.encode_batch_fast(["\t".join(joined)], add_special_tokens=False)[0].ids, self.dtype)
+        width, raw = self.dtype.itemsize, ids.tobytes()
+        tabs = (np.flatnonzero(ids == self.tab) * width).tolist()
+        found = {w: raw[a:b] for w, a, b in zip(joined, [0, *(t + width for t in tabs)], [*tabs, len(raw)])}
+        rest = [w for w in words if w not in found]
+        found |= zip(rest, self._encode(rest))
+        return [found[w] for w in words]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``self.dtype``."""
         if len(self.words) > self.limit:
@@ -49,7 +62,7 @@ class TextEncoder:
         cut = [None if _INNER_SPACE.search(t) else t.split(" ") for t in texts]
         new = set().union(*(words[1:] for words in cut if words)).difference(self.words)
         ordered = list(new)
-        self.words.update(zip(ordered, self._encode([f" {w}" for w in ordered])))
+        self.words.update(zip(ordered, self._encode_words([f" {w}" for w in ordered])))
         firsts = self._encode([words[0] if words else text for words, text in zip(cut, texts)])
         known = self.words.__getitem__
         return [first + b"".join(map(known, words[1:])) if words else first
