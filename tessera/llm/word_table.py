@@ -2,14 +2,16 @@
 
 For tokenizers that drop white space and encode each word alone. Documents are dealt into
 blocks; a block's distinct words are encoded once in a shared table, and the ids return to
-the words' positions by a join on the block. What is shuffled are distinct words and word
-numbers, never texts or one row per word.
+the words' positions by a join on the block. What is shuffled are packed lists of distinct words
+and of word numbers, never texts or one row per word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ from tokenizers import Tokenizer
 from tessera.llm.encoding import slices, tokenizer_file
 from tessera.plans.tables import table
 
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 8_000_000
+TABLE_WORDS = 300_000
 
 
 @lru_cache(maxsize=2)
@@ -32,8 +35,19 @@ def _tokenizer(path: str) -> Tokenizer:
     return made
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]):
-    """Per block: its number, the document ids, and each document's words, dictionary-coded.
+def _pack(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes, those of equal weight side by side."""
+    return pa.compress(values.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    raw = pa.decompress(packed, 4 * n, codec="zstd", asbytes=True)
+    return np.frombuffer(raw, "u1").reshape(4, n).T.copy().view("<u4").ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], parts: int):
+    """Per block: its number, the document ids, the words of each document, dictionary-coded, and
+    the dictionary's order and bounds when dealt into ``parts`` by a hash of the word.
 
     Words end at ASCII white space only; other white space stays inside a word, where the
     tokenizer treats it as it would in the whole text. An empty text has one empty word.
@@ -43,7 +57,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]):
         texts = pc.fill_null(batch.column(1), "")
         for a, b in slices(texts.to_pylist(), BLOCK_CHARS):
             words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.slice(a, b - a)))
-            yield number, batch.column(0).slice(a, b - a), words.offsets, words.flatten().dictionary_encode()
+            coded = words.flatten().dictionary_encode()
+            part = np.array([crc32(w.encode()) % parts for w in coded.dictionary.to_pylist()])
+            order = np.argsort(part, kind="stable")
+            yield (number, batch.column(0).slice(a, b - a), np.diff(words.offsets.to_numpy()), coded, order,
+                   np.searchsorted(part[order], np.arange(parts + 1)))
             number += 1
 
 
@@ -54,43 +72,58 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     and must give its rows in the same order both times, as a stored table does.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _, _, words in _blocks(batches):
-            n = len(words.dictionary)
-            yield pa.RecordBatch.from_pydict({
-                "block": np.full(n, block), "code": np.arange(n, dtype="i4"), "word": words.dictionary})
+        for block, _, _, words, order, bounds in _blocks(batches, parts):
+            ordered = words.dictionary.take(pa.array(order))
+            for part in np.flatnonzero(np.diff(bounds)):
+                own = ordered.slice(bounds[part], bounds[part + 1] - bounds[part])
+                text = " ".join(own.to_pylist()).encode()
+                yield pa.RecordBatch.from_pydict({
+                    "part": [part], "block": [block], "size": [len(text)],
+                    "words": pa.array([pa.compress(text, codec="zstd", asbytes=True)], pa.binary())})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = _tokenizer(tokenizer)
-        for batch in batches:  # equal words stand together
-            words = batch.column(2).dictionary_encode()
-            ids = [e.ids for e in made.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+        made, known = _tokenizer(tokenizer), {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            words = pa.decompress(row["words"], row["size"], codec="zstd", asbytes=True).decode().split(" ")
+            if len(known) > TABLE_WORDS:
+                known.clear()
+            new = [w for w in words if w not in known]
+            known.update(zip(new, (e.ids for e in made.encode_batch_fast(new, add_special_tokens=False))))
+            ids = [known[w] for w in words]
+            flat = np.fromiter(chain.from_iterable(ids), "<u4")
             yield pa.RecordBatch.from_pydict({
-                "block": batch.column(0), "code": batch.column(1),
-                "ids": pa.array(ids, pa.list_(pa.int32())).take(words.indices)})
+                "block": [row["block"]], "part": [row["part"]], "n_words": [len(ids)], "n_ids": [len(flat)],
+                "sizes": pa.array([_pack(np.fromiter(map(len, ids), "<u4"))], pa.binary()),
+                "ids": pa.array([_pack(flat)], pa.binary())})
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, offsets, words in _blocks(batches):
+        for block, ids, sizes, words, order, _ in _blocks(batches, parts):
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
             yield pa.RecordBatch.from_pydict({
-                "block": np.full(len(ids), block), "doc_id": ids,
-                "codes": pa.ListArray.from_arrays(pc.subtract(offsets, offsets[0]), words.indices)})
-
-    def place(entries: pa.Table, texts: pa.Table) -> pa.Table:
-        order = np.argsort(entries["code"].to_numpy())
-        known = entries["ids"].combine_chunks().take(pa.array(order))
-        codes = texts["codes"].combine_chunks()
-        ids = known.take(codes.flatten())
-        ends = ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(pc.list_value_length(codes).to_numpy())])]
-        return pa.table({"doc_id": texts["doc_id"],
+                "block": [block], "doc_id": pa.array([ids.to_pylist()], pa.list_(pa.int64())),
+                "sizes": pa.array([sizes.tolist()], pa.list_(pa.int32())),
+                "codes": pa.array([_pack(place[words.indices.to_numpy()])], pa.binary())})
+
+    def restore(entries: pa.Table, texts: pa.Table) -> pa.Table:
+        rows = sorted(entries.to_pylist(), key=lambda row: row["part"])
+        lengths = np.concatenate([_unpack(row["sizes"], row["n_words"]) for row in rows])
+        flat = np.concatenate([_unpack(row["ids"], row["n_ids"]) for row in rows]).astype("i4")
+        known = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(flat))
+        sizes = texts["sizes"].combine_chunks().flatten().to_numpy()
+        ids = known.take(pa.array(_unpack(texts["codes"][0].as_py(), int(sizes.sum()))))
+        ends = ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
+        return pa.table({"doc_id": texts["doc_id"].combine_chunks().flatten(),
                          "ids": pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), ids.flatten())})
 
-    encoded = (docs.mapInArrow(distinct, "block long, code int, word string")
-               .repartition("word").sortWithinPartitions("word")
-               .mapInArrow(encode, "block long, code int, ids array<int>"))
-    coded = docs.mapInArrow(positions, "block long, doc_id long, codes array<int>")
+    encoded = (docs.mapInArrow(distinct, "part long, block long, size long, words binary").repartition(parts, "part")
+               .mapInArrow(encode, "block long, part long, n_words long, n_ids long, sizes binary, ids binary"))
+    coded = docs.mapInArrow(positions, "block long, doc_id array<long>, sizes array<int>, codes binary")
     return (encoded.groupBy("block").cogroup(coded.groupBy("block"))
-            .applyInArrow(place, "doc_id long, ids array<int>"))
+            .applyInArrow(restore, "doc_id long, ids array<int>"))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
