@@ -7,10 +7,14 @@ import re
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 # A cut before a space is only safe if that space does not stand inside a run of white space.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+# Letters and the marks after them; an apostrophe may start a piece of its own.
+_LETTERS_MARKS = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,8 +26,8 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each repeated word only once.
 
     The tokenizer's split pattern never joins a word with what precedes its leading space,
-    so a text is cut before its spaces, the pieces are looked up in a table of words met
-    before, and only new words are encoded. Texts with runs of white space are encoded
+    so texts are cut before their spaces, the distinct words are looked up in a table of words
+    met before, and only new words are encoded. Texts with runs of white space are encoded
     whole. The result equals ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     The table is emptied when it holds ``limit`` words, which bounds its memory.
@@ -35,6 +39,10 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # The same merges for words of letters only, which need no split pattern.
+        self.letters = Tokenizer.from_str(self.tokenizer.to_str())
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split("\t", "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.tab = self.tokenizer.encode("\t", add_special_tokens=False).ids[0]
         self.limit = limit
         self.words: dict[str, bytes] = {}
@@ -43,30 +51,54 @@ class TextEncoder:
         done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in done]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of words that each start with a space. They are encoded as one text with tabs
-        between them, as the tokenizer never joins a tab with a word or with the space after it."""
-        joined = [w for w in words if "\t" not in w and not w[-1].isspace()]
-        ids = np.array(self.tokenizer.encode_batch_fast(["\t".join(joined)], add_special_tokens=False)[0].ids, self.dtype)
-        width, raw = self.dtype.itemsize, ids.tobytes()
-        tabs = (np.flatnonzero(ids == self.tab) * width).tolist()
-        found = {w: raw[a:b] for w, a, b in zip(joined, [0, *(t + width for t in tabs)], [*tabs, len(raw)])}
-        rest = [w for w in words if w not in found]
-        found |= zip(rest, self._encode(rest))
-        return [found[w] for w in words]
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of words, each with a space before it, to the table. Letters and the marks
+        after them are encoded apart, as the tokenizer does, so known letters serve again."""
+        split = {w: m.groups() for w in words if (m := _LETTERS_MARKS.fullmatch(w))}
+        stems = {stem for stem, _ in split.values()}.difference(self.words)
+        self._add_plain(self.letters, list(stems))
+        marks = list({tail for _, tail in split.values()})
+        tails = dict(zip(marks, self._encode(marks)))
+        self.words.update({w: self.words[stem] + tails[tail] for w, (stem, tail) in split.items() if tail})
+        others = [w for w in words if w not in split]
+        odd = {w for w in others if not w or "\t" in w or w[-1].isspace()}
+        self._add_plain(self.tokenizer, [w for w in others if w not in odd])
+        self.words.update(zip(odd, self._encode([f" {w}" for w in odd])))
+
+    def _add_plain(self, tokenizer: Tokenizer, words: list[str]) -> None:
+        """Encode words as one text with tabs between them, as the tokenizer never joins a tab with
+        a word or with the space after it."""
+        if words:
+            done = tokenizer.encode_batch_fast([" " + "\t ".join(words)], add_special_tokens=False)
+            ids, width = np.array(done[0].ids, self.dtype), self.dtype.itemsize
+            raw, tabs = ids.tobytes(), (np.flatnonzero(ids == self.tab) * width).tolist()
+            self.words.update(zip(words, [raw[a:b] for a, b in zip([0, *(t + width for t in tabs)], [*tabs, len(raw)])]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``self.dtype``."""
         if len(self.words) > self.limit:
             self.words.clear()
-        cut = [None if _INNER_SPACE.search(t) else t.split(" ") for t in texts]
-        new = set().union(*(words[1:] for words in cut if words)).difference(self.words)
-        ordered = list(new)
-        self.words.update(zip(ordered, self._encode_words([f" {w}" for w in ordered])))
-        firsts = self._encode([words[0] if words else text for words, text in zip(cut, texts)])
-        known = self.words.__getitem__
-        return [first + b"".join(map(known, words[1:])) if words else first
-                for first, words in zip(firsts, cut)]
+        cut, coded, distinct = _distinct_words(texts)
+        firsts = [t.split(" ", 1)[0] for t in texts]
+        if any(not c or c.isspace() for c in {w[:1] for w in distinct}):
+            whole = [bool(_INNER_SPACE.search(t)) for t in texts]
+            firsts = [t if k else first for t, k, first in zip(texts, whole, firsts)]
+            cut, coded, distinct = _distinct_words(["" if k else t for t, k in zip(texts, whole)])
+        self._learn([w for w in distinct if w not in self.words])
+        pool = pa.array([*map(self.words.__getitem__, distinct), *self._encode(firsts)], pa.large_binary())
+        starts, codes = cut.offsets.to_numpy(), coded.indices.to_numpy().copy()
+        codes[starts[:-1]] = len(distinct) + np.arange(len(texts))  # first words have no space before them
+        _, ends, ids = pool.take(pa.array(codes)).buffers()
+        bounds = np.frombuffer(ends, "<i8")[starts].tolist()
+        ids = memoryview(ids)
+        return [bytes(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+
+
+def _distinct_words(texts: list[str]) -> tuple[pa.ListArray, pa.DictionaryArray, list[str]]:
+    """Texts cut at their spaces, all the words dictionary-coded, and the dictionary."""
+    cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+    coded = cut.flatten().dictionary_encode()
+    return cut, coded, coded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
 
 @lru_cache(maxsize=2)
