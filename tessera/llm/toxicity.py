@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm.encoding import slices
+from tessera.llm.near_dedup import SIMILARITY, shingle_sets, signatures
 from tessera.llm.samples import fold, labelled_ids
 from tessera.plans.tables import table
 
@@ -102,16 +103,32 @@ def marginals(scores: np.ndarray, begins: np.ndarray, chain: Chain) -> np.ndarra
     return both[:, 1] / both.sum(1)
 
 
+def without_copies(texts: list[list[str]], labels: list[int], similarity: float = SIMILARITY) -> list[int]:
+    """The places in ``texts`` of all that are no near-duplicates of an earlier one with the same
+    label. Signatures find the candidates, whose sets of shingles are then compared."""
+    text, element, _, _ = shingle_sets(pa.array([" ".join(words) for words in texts], pa.string()))
+    sets = np.split(element, np.cumsum(np.bincount(text, minlength=len(texts)))[:-1])
+    marks = signatures(text, element, np.ones(len(text)), len(texts))
+    kept: dict[int, list[int]] = {0: [], 1: []}
+    for i, (own, label) in enumerate(zip(sets, labels)):
+        before = np.array(kept[label], int)
+        close = before[(marks[before] == marks[i]).mean(1) >= similarity - 0.2]
+        common = (len(np.intersect1d(own, sets[j], assume_unique=True)) / len(np.union1d(own, sets[j])) for j in close)
+        if len(own) and not any(c >= similarity for c in common):
+            kept[label].append(i)
+    return sorted(kept[0] + kept[1])
+
+
 def word_labels(texts: list[list[str]], toxic: list[int], share: float = 0.9, doubt: float = 0.05) -> set[str]:
     """Words to label toxic: those that occur in toxic documents and of which the word itself or
     a stem is found almost only there.
 
     ``share`` of its documents must be toxic, and so many of them that not even ``doubt`` such
     words or stems are expected by chance among all that were counted. Near copies are no
-    independent evidence, so of documents with the same longest word only one counts.
+    independent evidence, so of near-duplicates with the same label only one counts.
     """
     seen = Counter(), Counter()
-    for words, k in {(max(ws, key=len), k): (ws, k) for ws, k in zip(texts, toxic) if ws}.values():
+    for words, k in ((texts[i], toxic[i]) for i in without_copies(texts, toxic)):
         seen[k].update({w[:n] if n else w for w in map(str.lower, set(words)) for n in (0, *STEMS) if len(w) >= STEMS[0]})
     clean, bad = seen
     usual = sum(bad.values()) / max(1, sum(bad.values()) + sum(clean.values()))
