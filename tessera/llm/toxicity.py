@@ -5,6 +5,9 @@ first: a word of a toxic document is toxic if it, or its stem, hardly occurs out
 documents. The field then learns from word and stem features and from its neighbours' tags.
 Forward-backward marginals give each word's chance of being toxic, and a document's score is
 the highest of them.
+
+Scripts without spaces, such as Chinese, Japanese and Thai, have a word at every character: the
+run of up to four characters that starts there. Their stems are its first one to four characters.
 """
 
 from __future__ import annotations
@@ -28,13 +31,45 @@ DIMENSIONS = 1 << 18
 STEMS = (4, 5, 6, 7)
 SAMPLE_PER_CLASS = 800
 THRESHOLD = 0.5
+RUN_STEMS = (1, 2, 3, 4)
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters, with their vowel signs.
+_UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3\u3005-\u3007"
+             "\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+             "\U00020000-\U000323af")
 _WORD = re.compile(r"\w+")
+_RUN = re.compile(f"[{_UNSPACED}]+")
+_WORD_OR_RUN = re.compile(f"[{_UNSPACED}]+|[^\\W{_UNSPACED}]+")
+
+
+def word_ranges(text: str) -> list[tuple[int, int]]:
+    """Start and end of every word; those of scripts without spaces overlap."""
+    found = []
+    for m in _WORD_OR_RUN.finditer(text):
+        a, b = m.span()
+        found += [(i, min(b, i + RUN_STEMS[-1])) for i in range(a, b)] if _RUN.match(m[0]) else [(a, b)]
+    return found
+
+
+def split_words(text: str) -> list[str]:
+    """The words of ``word_ranges``."""
+    if text.isascii() or not _RUN.search(text):
+        return _WORD.findall(text)
+    return [text[a:b] for a, b in word_ranges(text)]
+
+
+def _stems(word: str) -> tuple[int, ...]:
+    return RUN_STEMS if _RUN.match(word) else STEMS
+
+
+def _parts(word: str) -> set[str]:
+    """A word of any length and its stems."""
+    return {word, *(word[:n] for n in _stems(word) if len(word) >= n)}
 
 
 def _features(word: str) -> list[int]:
     """Hashed features: the word and its first letters; equal ones repeat in short words."""
     low = word.lower()
-    return [zlib.crc32(f"{n}{low[:n] if n else low}".encode("utf-8", "replace")) % DIMENSIONS for n in (0, *STEMS)]
+    return [zlib.crc32(f"{n}{low[:n] if n else low}".encode("utf-8", "replace")) % DIMENSIONS for n in (0, *_stems(low))]
 
 
 @dataclass
@@ -129,7 +164,7 @@ def word_labels(texts: list[list[str]], toxic: list[int], share: float = 0.9, do
     """
     seen = Counter(), Counter()
     for words, k in ((texts[i], toxic[i]) for i in without_copies(texts, toxic)):
-        seen[k].update({w[:n] if n else w for w in map(str.lower, set(words)) for n in (0, *STEMS) if len(w) >= STEMS[0]})
+        seen[k].update(set().union(*map(_parts, map(str.lower, set(words)))))
     clean, bad = seen
     usual = sum(bad.values()) / max(1, sum(bad.values()) + sum(clean.values()))
     needed = np.log(len(clean | bad) / doubt) if bad else 0
@@ -142,8 +177,8 @@ def word_labels(texts: list[list[str]], toxic: list[int], share: float = 0.9, do
         return n * (q * np.log(q / usual) + rest) >= needed
 
     chosen = {part for part in bad if telling(part)}
-    return {w for words, k in zip(texts, toxic) if k for w in map(str.lower, words)
-            if w in chosen or any(w[:n] in chosen for n in STEMS if len(w) >= n)}
+    found = {w.lower() for words, k in zip(texts, toxic) if k for w in words}
+    return {w for w in found if not chosen.isdisjoint(_parts(w))}
 
 
 def _runs(texts: list[list[str]], toxic: list[int], size: int = 40, every: int = 16):
@@ -162,7 +197,7 @@ def _runs(texts: list[list[str]], toxic: list[int], size: int = 40, every: int =
 def fit_chain(texts: list[str], toxic: list[int], rounds: int = 50, rate: float = 0.3,
               decay: float = 0.02) -> Chain:
     """Maximise the likelihood of the derived word labels by adaptive gradient steps."""
-    runs = list(_runs([_WORD.findall(t) for t in texts], toxic))
+    runs = list(_runs([split_words(t) for t in texts], toxic))
     tags = np.array([t for _, own, _ in runs for t in own], int)
     chain = Chain(np.zeros(DIMENSIONS), np.zeros((2, 2)), np.zeros(2))
     if not tags.any():
@@ -215,7 +250,7 @@ class Scorer:
 
     def words(self, texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
         """The highest chance of a toxic word in each text, and the chances of all its words."""
-        words = [_WORD.findall(t) for t in texts]
+        words = [split_words(t) for t in texts]
         if len(self.known) > self.limit:
             self.known.clear()
         for w in set().union(*words).difference(self.known):
@@ -243,7 +278,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD)
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for a, b in slices(texts):
                 best, chances = scorer.words(texts[a:b])
-                spans = [[{"start": m.start(), "end": m.end()} for m, p in zip(_WORD.finditer(t), own) if p >= threshold]
+                spans = [[{"start": i, "end": j} for (i, j), p in zip(word_ranges(t), own) if p >= threshold]
                          if top >= threshold else [] for t, top, own in zip(texts[a:b], best, chances)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(best), pa.array(spans, ranges)],
