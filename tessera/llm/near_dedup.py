@@ -5,6 +5,9 @@ process whose rate is its weight to random registers, and a register keeps the s
 came first. Two texts agree in a register with the probability Jaccard similarity of their
 weighted sets. Arrivals later than the last register's first are never drawn. Texts that agree
 in all registers of a band are candidates; their exact shingle sets decide.
+
+A text with repeated shingles has two signatures: one in which every distinct shingle weighs 1,
+as in the decision, and one in which repeated shingles weigh more. For other texts they are equal.
 """
 
 from __future__ import annotations
@@ -89,6 +92,26 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n: int
     return owners
 
 
+def band_hashes(text: np.ndarray, element: np.ndarray, count: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The band hashes of ``n`` texts one after another, and how many each text has: those of its
+    plain signature and, if it repeats shingles, those of the weighted one that differ."""
+    def banded(owners: np.ndarray) -> np.ndarray:
+        owners = owners.reshape(-1, BANDS, BAND_ROWS)
+        bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), owners.shape[:2])
+        for row in range(BAND_ROWS):
+            bands = _mix(bands + owners[:, :, row])
+        return bands
+
+    bands, used = np.zeros((n, 2 * BANDS), np.uint64), np.zeros((n, 2 * BANDS), bool)
+    bands[:, :BANDS] = banded(signatures(text, element, np.ones(len(text)), n))
+    used[:, :BANDS] = (np.bincount(text, minlength=n) > 0)[:, None]
+    repeats = np.bincount(text, count > 1, n) > 0
+    own, place = repeats[text], np.cumsum(repeats) - 1
+    bands[repeats, BANDS:] = banded(signatures(place[text[own]], element[own], 1 + np.log(count[own]), int(repeats.sum())))
+    used[repeats, BANDS:] = bands[repeats, BANDS:] != bands[repeats, :BANDS]
+    return bands[used], used.sum(1)
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
     """Per document a key that equal word sequences share, its number of distinct shingles and
     its band hashes."""
@@ -97,15 +120,12 @@ def _sketches(docs: DataFrame) -> DataFrame:
             for a, b in slices(batch.column(1).to_pylist(), 6_000_000):
                 text, element, count, whole = shingle_sets(batch.column(1).slice(a, b - a))
                 n = b - a
-                owners = signatures(text, element, 1 + np.log(count), n).reshape(n, BANDS, BAND_ROWS)
-                bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS))
-                for row in range(BAND_ROWS):
-                    bands = _mix(bands + owners[:, :, row])
+                bands, lengths = band_hashes(text, element, count, n)
                 sizes = np.bincount(text, minlength=n)
-                offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))])
+                offsets = np.concatenate([[0], np.cumsum(lengths)])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(a, n), "node": whole.view(np.int64), "size": sizes,
-                    "bands": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bands[sizes > 0].ravel().view(np.int64)))})
+                    "bands": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bands.view(np.int64)))})
 
     return docs.mapInArrow(sketch, "doc_id long, node long, size long, bands array<long>")
 
