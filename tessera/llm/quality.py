@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm.samples import fold, labelled_ids
+from tessera.llm.samples import fold, labelled_ids, sampled
 from tessera.plans.tables import table
 
 SAMPLE_POSITIVES = 4000
@@ -137,8 +137,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, positives: int = SAMPLE_PO
     of ``labels`` (``doc_id``, ``quality``), and about ``unlabelled`` documents of those folds
     picked by a hash of their id, whose labels, if any, are not looked at."""
     trusted = labelled_ids(labels, "quality", positives).where("label = 1")
-    share = min(1.0, unlabelled / max(1, docs.count()))
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    picked = sampled(min(1.0, unlabelled / max(1, docs.count())))
     marked = (docs.select("doc_id", "text").where((fold() != 0) & F.col("doc_id").isNotNull())
               .join(F.broadcast(trusted), "doc_id", "left")
               .withColumns({"good": F.col("label").isNotNull(), "mixed": picked}).where("good or mixed"))

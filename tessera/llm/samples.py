@@ -12,6 +12,12 @@ def fold(doc_id="doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS
 
 
+def sampled(share: float, doc_id="doc_id"):
+    """True for about that share of the ids, however small it is, by a 64-bit hash of the id."""
+    bound = min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1)
+    return F.xxhash64(F.lit("sample"), F.col(doc_id)) <= F.lit(bound)
+
+
 def labelled_ids(labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """At most ``per_class`` document ids of either label from the training folds, chosen by a
     hash of the id: ``doc_id``, ``label``. Null labels and ids are left out."""
