@@ -1,7 +1,9 @@
 """Document fingerprints by winnowing.
 
-A text is read as pieces of up to eight characters that never cross white space. Every run of
-three pieces is hashed, and of every six neighbouring hashes the least is kept, the rightmost of
+A text is read as pieces of up to eight characters that never cross white space. A word of up to
+eight characters is one piece. In longer runs without white space, such as Chinese text or encoded
+strings, a piece starts at every character, so that an insertion changes only the pieces around it.
+Every run of three pieces is hashed, and of every six neighbouring hashes the least is kept, the rightmost of
 equal ones, with its position. Texts that share eight pieces in a row therefore share a fingerprint
 entry. Runs and windows at the start of a text are shorter, so that short texts have entries too.
 """
@@ -12,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.plans.tables import table
 
-PIECE = r"\S{1,8}"
+# The first group is the piece; the match itself moves on by a short word or by one character.
+PIECE = r"(?=(\S{1,8}+))(?:(?<!\S)\S{1,8}+(?!\S)|\S)"
 GRAM, WINDOW = 3, 6
 POSITION_BITS = 24
 _LAST = (1 << POSITION_BITS) - 1
@@ -31,7 +34,7 @@ def _bound(value: Column, use) -> Column:
 def winnow(text: Column) -> Column:
     """The fingerprint of a text: an array of entries in text order, each a hash above
     ``POSITION_BITS`` bits that count the piece's position down. A null text has none."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(1))
 
     def placed(*gram: Column) -> Column:
         return F.xxhash64(*gram).bitwiseAND(F.lit(~_LAST))
