@@ -1,9 +1,9 @@
-"""Personal data in texts: fixed forms, and identifiers learnt from the words before them.
+"""Personal data in texts: fixed forms, and identifiers learnt from the words around them.
 
 Mail addresses, IP addresses, card and phone numbers have fixed forms. They seed a search for
-identifiers of other forms: the two words before a known identifier are a pattern, and other
-tokens with digits or an @ that follow the same patterns are likely identifiers too. Patterns and
-tokens form a graph, over which scores are passed back and forth a few times. Tokens that score
+identifiers of other forms: the two words before a known identifier, the one word before it and
+the one after it are patterns, and other tokens with digits or an @ that stand in the same patterns
+are likely identifiers too. Patterns and tokens form a graph, over which scores are passed back and forth a few times. Tokens that score
 high are reported as kind ``other``.
 
 Everything is column expressions. A text is split by each form once; lengths of what lies between
@@ -30,11 +30,12 @@ OTHER = "other"
 # Tokens of 6 to 64 characters with at least four digits or an @ may be identifiers.
 _TOKEN = (r"(?<![\w@/-])(?=[\w/-]*+@|(?:[A-Za-z_/-]*+[0-9]){4})(?=[\w@/-]{6,64}+(?![\w@/-]))[\w@/-]++")
 _NEEDED = {"email": "@", "phone": "+"}
-_HITS = "array<struct<kind:string,place:int,gap:int,hit:string,pattern:string>>"
+_HITS = "array<struct<kind:string,place:int,gap:int,hit:string,patterns:array<string>>>"
 _SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 ROUNDS = 3
 SUPPORT = 2.0  # counts added to a pattern's tokens, so that few examples prove little
 LEAST_SCORE = 0.6
+NEAR = 64  # characters on either side in which the words of a pattern are looked for
 
 
 def _valid(kind: Column, hit: Column) -> Column:
@@ -46,14 +47,26 @@ def _valid(kind: Column, hit: Column) -> Column:
             .when(kind == "phone", F.length(digits).between(9, 15)).otherwise(True))
 
 
+def _patterns(pairs: Column, i: Column) -> Column:
+    """Patterns of the match in ``pairs[i]``: the two words before it, the last of them
+    and the word after it, those that there are, each behind the name of its form.
+    The text around it is put together from the neighbouring matches and what lies between."""
+    part = lambda k, name, cut: F.coalesce(cut(F.get(pairs, i + k)[name], F.lit(NEAR)), F.lit(""))
+    before = F.concat(*(part(k, name, F.right) for k, name in ((-2, "gap"), (-2, "hit"), (-1, "gap"), (-1, "hit"), (0, "gap"))))
+    after = F.concat(*(part(k, name, F.left) for k, name in ((1, "gap"), (1, "hit"), (2, "gap"))))
+    plain = lambda words: F.trim(F.regexp_replace(F.lower(words), r"[^\p{L}]+", " "))
+    last = lambda form: plain(F.regexp_extract(F.right(before, F.lit(NEAR)), form, 1))
+    found = {"two": last(r"(?:^|\s)(\S+\s+\S+)\s*$"), "one": last(r"(?:^|\s)(\S+)\s*$"),
+             "next": plain(F.regexp_extract(F.left(after, F.lit(NEAR)), r"^\S*\s+(\S+)", 1))}
+    return F.array_compact(F.array(*(F.concat(F.lit(f"{form} "), F.when(words != "", words)) for form, words in found.items())))
+
+
 def _hits(text: Column, kind: str, form: str) -> Column:
-    """Matches of a form: what precedes each since the last one is kept as its length and last two words."""
-    before = lambda gap: F.trim(F.regexp_replace(F.lower(F.regexp_extract(
-        F.right(gap, F.lit(64)), r"(?:^|\s)(\S+\s+\S+)\s*$", 1)), r"[^\p{L}]+", " "))
+    """Matches of a form, each with its patterns and the length of what precedes it since the last one."""
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("hit"), F.split(text, form).alias("gap"))
-    hits = F.transform(pairs, lambda p, i: F.struct(
+    hits = F.get(F.transform(F.array(pairs), lambda all_: F.transform(all_, lambda p, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("place"), F.length(p["gap"]).alias("gap"), p["hit"].alias("hit"),
-        F.when(p["hit"].isNotNull(), before(p["gap"])).alias("pattern")))
+        F.when(p["hit"].isNotNull(), _patterns(all_, i)).alias("patterns")))), F.lit(0))
     hits = F.filter(hits, lambda h: h["hit"].isNotNull())
     some = text.contains(_NEEDED[kind]) if kind in _NEEDED else text.rlike("[0-9@]")
     return F.when(some, hits).otherwise(F.array().cast(_HITS))
@@ -65,16 +78,20 @@ def _learn(edges: DataFrame) -> DataFrame:
     ``edges`` has one row per ``pattern`` and token ``hit``, with the token's ``kind``. A pattern
     scores the share of its tokens that are of its commonest kind, so words that precede
     all sorts of identifiers, or anything at all, score low. A token scores the mean of its
-    patterns and takes on the kind of the best of them.
+    patterns of one form (two words before, one before, one after), of the form where that is
+    highest, and takes on the kind of the best of them. So a form whose words always change
+    does not hide what another tells.
     """
     unknown = F.col("kind") == OTHER
+    form = F.substring_index("pattern", " ", 1)
     tokens = edges.withColumn("score", (~unknown).cast("double"))
     for _ in range(ROUNDS):
         sums = tokens.groupBy("pattern", "kind").agg(F.sum("score").alias("worth"), F.count("*").alias("n"))
         patterns = (sums.groupBy("pattern").agg(F.max(F.struct("worth", "kind")).alias("top"), F.sum("n").alias("n"))
                     .select("pattern", (F.col("top.worth") / (F.col("n") + SUPPORT)).alias("worth"), F.col("top.kind").alias("learnt")))
-        scores = (edges.where(unknown).join(patterns, "pattern").groupBy("hit")
-                  .agg(F.avg("worth").alias("found"), F.max(F.struct("worth", "learnt"))["learnt"].alias("learnt")))
+        scores = (edges.where(unknown).join(patterns, "pattern").groupBy("hit", form.alias("form"))
+                  .agg(F.avg("worth").alias("found"), F.max(F.struct("worth", "learnt")).alias("best"))
+                  .groupBy("hit").agg(F.max("found").alias("found"), F.max("best")["learnt"].alias("learnt")))
         tokens = edges.join(scores, "hit", "left").select(
             "pattern", "hit", F.when(unknown, F.col("learnt")).otherwise(F.col("kind")).alias("kind"),
             F.when(unknown, F.col("found")).otherwise(1.0).alias("score"))
@@ -109,7 +126,7 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None, least_sco
     hits.withColumn("free", free).where(known | F.col("free")).drop("free", "place", "gap").write.parquet(f"{root}/spans")
     spans = spark.read.parquet(f"{root}/spans")
 
-    edges = (spans.where("pattern <> ''").groupBy("pattern", "hit").agg(F.min_by("kind", ~known).alias("kind")))
+    edges = (spans.select("kind", "hit", F.explode("patterns").alias("pattern")).groupBy("pattern", "hit").agg(F.min_by("kind", ~known).alias("kind")))
     likely = _learn(edges).where(F.col("score") >= least_score).select("hit")
     span = F.struct("start", F.array_position(F.lit([*KINDS, OTHER]), F.col("kind")).cast("int").alias("order"), "kind", "end")
     chosen = spans.where(known).unionByName(spans.where(~known).join(likely, "hit", "left_semi"))
