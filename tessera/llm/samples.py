@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, functions as F
 FOLDS = 5
 
 
-def fold(doc_id="doc_id"):
-    """The document's fold, 0 to 4; fold 0 is held out from every fit."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS
+def fold(doc_id="doc_id", folds: int = FOLDS):
+    """The document's fold, counted from 0. Of the usual five folds, fold 0 is held out from every fit."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
 def sampled(share: float, doc_id="doc_id"):

@@ -19,7 +19,7 @@ from tessera.session import work_path
 TOP = 20
 SCALE = 64
 DEPTHS = (0.75, 0.9)  # shares of the lists after which the bounds are compared
-PART_ROWS = 65_536
+PART_ROWS = 16_384
 _FOUND = "query long, query_id long, vec_id long, score long"
 
 
@@ -49,10 +49,12 @@ class SortedLists:
                  + down @ np.where(v <= low, v, self.lists[-1]).T)
         return lower, upper
 
-    def search(self, queries: np.ndarray, k: int, few: float = 0.02) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, k: int, spare: int = 4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query number, candidate number and score of all candidates that may be among the ``k``
-        best of a query, ties included."""
+        best of a query, ties included. Reading stops once a query has ``spare * k`` or 2 % of the
+        candidates left on average."""
         n, k = len(self.vectors), min(k, len(self.vectors))
+        few = max(0.02, spare * k / n)
         for depth in DEPTHS:
             lower, upper = self.bounds(queries, depth)
             least = np.partition(lower, n - k, 1)[:, n - k, None]
@@ -88,11 +90,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
     rows = spark.read.parquet(stored)
     n, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(-(-n // PART_ROWS), min(3 * tasks, -(-n // 512)), 1)
-    blocks = max(1, -(-n_queries // PART_ROWS))
+    parts = max(1, -(-n // PART_ROWS))  # large ones, as more of their candidates can be ruled out
+    blocks = max(1, -(-n_queries // PART_ROWS), min(-(-tasks // parts), -(-n_queries // 256)))
     deal = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    candidates = rows.withColumn("part", deal(parts)).withColumn("block", every(blocks))
+    # Read again, as Spark drops columns of a cogroup's second side where both come from one frame.
+    candidates = spark.read.parquet(stored).withColumn("part", deal(parts)).withColumn("block", every(blocks))
     queries = rows.where("is_query").withColumn("block", deal(blocks)).withColumn("part", every(parts))
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
