@@ -17,14 +17,31 @@ def pivot_tags(df: DataFrame, id_cols: Sequence[str], key: str, value: str, keys
 
 
 def segment(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], is_start: Column,
-            out: str = "record_id") -> DataFrame:
+            out: str = "record_id", part: Column | None = None) -> DataFrame:
     """Number records inside each ``by`` group: a running count of start markers in
-    ``order``, so every row gets the id of the latest record that started at or before it.
-    ``by`` is required: a single global ordering would gather all rows in one task."""
+    ``order``, so every row gets the id of the latest record that started at or before it; 0
+    before the first.
+
+    ``part`` cuts a group into consecutive parts, such as the blocks of a file or ranges of line numbers:
+    it must never fall in ``order``. Each part is numbered by a task of its own and shifted by the starts in
+    the parts before it, so a group of any size is spread over many tasks. Without it a group is numbered by one.
+    ``by`` is required.
+    """
     if not by:
         raise ValueError("segment needs partition columns; a global running count runs in one task")
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.sum(F.when(is_start, 1).otherwise(0)).over(w))
+    starts = F.sum(F.when(is_start, 1).otherwise(0))
+    if part is None:
+        return df.withColumn(out, starts.over(Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+    parted = df.withColumn("__part", part)
+    before = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (parted.groupBy(*by, "__part").agg(starts.alias("__starts"))
+              .select(*(F.col(c).alias(f"__by{i}") for i, c in enumerate(by)), F.col("__part").alias("__at"),
+                      F.coalesce(F.sum("__starts").over(before), F.lit(0)).alias("__shift")))
+    same = F.col("__part").eqNullSafe(F.col("__at"))
+    for i, c in enumerate(by):
+        same = same & F.col(c).eqNullSafe(F.col(f"__by{i}"))
+    within = Window.partitionBy(*by, "__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return parted.withColumn("__own", starts.over(within)).join(shifts, same).select(*df.columns, (F.col("__own") + F.col("__shift")).alias(out))
 
 
 def flag_group_max(df: DataFrame, by: Sequence[str], col: str, out: str = "is_max") -> DataFrame:

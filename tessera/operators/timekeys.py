@@ -22,6 +22,11 @@ def time_bucket(t: Column, width_minutes: int) -> Column:
     return F.floor(epoch_micros(t) / F.lit(width_minutes * MICROS_PER_MINUTE)).cast("long")
 
 
+def start_of_hour(t: Column) -> Column:
+    """The first instant of the clock hour of a ``timestamp_ntz``, whatever the session time zone."""
+    return F.timestamp_add("HOUR", time_bucket(t, 60), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 # A window partition up to this many rows is fine in one task (it is buffered and spills);
 # beyond it, time-ordered operators split each key into time buckets.
 MAX_GROUP_ROWS = 2_000_000

@@ -64,8 +64,12 @@ def mate_chances(games: DataFrame, moves: DataFrame) -> DataFrame:
     """Every chance that has a next ply, labelled ``found`` when that ply's move mates
     (ends with ``#``) and ``missed`` otherwise. The next ply is taken before filtering,
     from all plies of the game."""
-    plies = with_next(mate_game_moves(games, moves))
-    return plies.where(is_chance() & F.col("next_move").isNotNull()).select(
+    return label_chances(mate_game_moves(games, moves))
+
+
+def label_chances(mate_moves: DataFrame) -> DataFrame:
+    """``mate_chances`` from the rows of ``mate_game_moves``."""
+    return with_next(mate_moves).where(is_chance() & F.col("next_move").isNotNull()).select(
         *MOVE_COLUMNS,
         F.when(F.col("next_move").endswith("#"), "found").otherwise("missed").alias("checkmate_in_one_found"),
     )
@@ -74,8 +78,12 @@ def mate_chances(games: DataFrame, moves: DataFrame) -> DataFrame:
 def reversals(games: DataFrame, moves: DataFrame) -> DataFrame:
     """Chances whose next ply hands the opponent a mate in one (``#1`` then ``#-1`` or the
     reverse), with ``next_eval`` and ``losing_elo`` (the holder's rating)."""
-    plies = with_next(mate_game_moves(games, moves))
-    flipped = plies.where(
+    return find_reversals(games, mate_game_moves(games, moves))
+
+
+def find_reversals(games: DataFrame, mate_moves: DataFrame) -> DataFrame:
+    """``reversals`` from the rows of ``mate_game_moves`` and their games."""
+    flipped = with_next(mate_moves).where(
         is_chance()
         & (((F.col("eval") == "#1") & (F.col("next_eval") == "#-1"))
            | ((F.col("eval") == "#-1") & (F.col("next_eval") == "#1")))
@@ -135,6 +143,11 @@ def found_rate(chances: DataFrame, games: DataFrame, by_type: bool, by_elo: bool
 
 def result_after_miss(chances: DataFrame, games: DataFrame) -> DataFrame:
     """Distinct games by the holder's final result in games with a missed chance."""
+    return results_after_miss(chances.withColumn("month", F.lit(None).cast("string")), games).drop("month")
+
+
+def results_after_miss(chances: DataFrame, games: DataFrame) -> DataFrame:
+    """``result_after_miss`` for each month."""
     e, r = F.col("eval"), F.col("result")
     outcome = (
         F.when(((e == "#1") & (r == "1-0")) | ((e == "#-1") & (r == "0-1")), "win")
@@ -143,7 +156,7 @@ def result_after_miss(chances: DataFrame, games: DataFrame) -> DataFrame:
         .otherwise("error")
     )
     missed = _with_games(chances.where(F.col("checkmate_in_one_found") == "missed"), games)
-    return missed.groupBy(outcome.alias("game_result")).agg(F.count_distinct("game_id").alias("games"))
+    return missed.groupBy("month", outcome.alias("game_result")).agg(F.count_distinct("game_id").alias("games"))
 
 
 def top_reversals(rev: DataFrame, k: int = 10) -> DataFrame:
@@ -181,29 +194,69 @@ def perfect_finishers(chances: DataFrame, games: DataFrame, k: int = 10) -> Data
     )
 
 
-def eval_swings(moves: DataFrame, bound: float = 10, k: int = 25) -> DataFrame:
-    """The ``k`` largest single-ply gains for the mover: evaluation minus the previous
-    ply's, negated for Black; only plain scores under ``bound`` in size take part. The
-    difference is exact decimal arithmetic, so equal swings tie exactly."""
-    w = Window.partitionBy("game_id").orderBy("move_number")
+def scored_moves(moves: DataFrame, bound: float = 10) -> DataFrame:
+    """The gain of the mover (``swing``) for every ply that has a plain score and follows one, both under
+    ``bound`` in size: evaluation minus the previous ply's, negated for Black. The difference is exact
+    decimal arithmetic, so equal swings tie exactly."""
     score = F.col("eval").try_cast("decimal(18,6)")
-    prev = F.lag(score).over(w)
-    swings = (
-        moves.select("game_id", "move_number", "move", "white", prev.alias("__prev"), score.alias("__now"))
-        .where(F.col("__prev").isNotNull() & F.col("__now").isNotNull()
-               & (F.abs("__now") < bound) & (F.abs("__prev") < bound))
-        .withColumn("__swing", F.when(F.col("white") == 0, F.col("__prev") - F.col("__now"))
-                    .otherwise(F.col("__now") - F.col("__prev")))
+    before = F.lag(score).over(Window.partitionBy("game_id").orderBy("move_number"))
+    return (
+        moves.withColumns({"prev_eval": before, "eval_score": score})
+        .where((F.abs("eval_score") < bound) & (F.abs("prev_eval") < bound))
+        .withColumn("swing", F.when(F.col("white") == 0, F.col("prev_eval") - F.col("eval_score"))
+                    .otherwise(F.col("eval_score") - F.col("prev_eval")))
     )
+
+
+def eval_swings(moves: DataFrame, bound: float = 10, k: int = 25) -> DataFrame:
+    """The ``k`` largest single-ply gains for the mover (see ``scored_moves``)."""
     return (
-        swings.orderBy(F.col("__swing").desc(), "game_id", "move_number").limit(k)
-        .select("game_id", "move_number", "move", "white",
-                F.col("__prev").cast("double").alias("prev_eval"),
-                F.col("__now").cast("double").alias("eval_score"),
-                F.col("__swing").cast("double").alias("swing"))
+        scored_moves(moves, bound).orderBy(F.col("swing").desc(), "game_id", "move_number").limit(k)
+        .select("game_id", "move_number", "move", "white", *(F.col(c).cast("double").alias(c) for c in ("prev_eval", "eval_score", "swing")))
     )
 
 
+def move_quality(games: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per 100-point bucket of the mover's rating: moves, those marked ``?!``, ``?`` and ``??``, and the mean
+    evaluation lost over the moves that ``scored_moves`` has."""
+    swings = scored_moves(moves).select("game_id", "move_number", "swing")
+    elo = games.select("game_id", "white_elo", "black_elo")
+    rated = moves.join(swings, ["game_id", "move_number"], "left").join(elo, "game_id")
+    mark = F.regexp_extract("move", r"([?!]*)$", 1)
+    lost = F.greatest(-F.col("swing").cast("double"), F.lit(0.0))
+    return rated.groupBy(bucket(F.when(F.col("white") == 1, F.col("white_elo")).otherwise(F.col("black_elo"))).alias("player_elo")).agg(
+        F.count(F.lit(1)).alias("moves"), F.count_if(mark == "?!").alias("inaccuracies"), F.count_if(mark == "?").alias("mistakes"),
+        F.count_if(mark == "??").alias("blunders"), F.count("swing").alias("scored"),
+        F.avg(F.when(F.col("swing").isNotNull(), lost)).alias("mean_loss"))
+
+
+def forced_mates(games: DataFrame, moves: DataFrame) -> DataFrame:
+    """Every forced mate in ``mate_in`` moves, its holder's rating and whether it was carried out.
+
+    After a mate in n the holder has n of the next 2n - 1 plies, the first, third and so on. The mate
+    is ``found`` if one of those mates, and missed if the game goes on that long or the opponent
+    mates within it. Games that end earlier for another reason say nothing and drop out.
+
+    The next mating ply of either side is carried backwards over each game once, so that one window
+    serves every n. Only games with a mate evaluation are looked at.
+    """
+    ids = moves.where(F.col("eval").startswith("#")).select("game_id").distinct()
+    in_order = Window.partitionBy("game_id").orderBy("move_number")
+    plies = moves.join(ids, "game_id", "left_semi").select(
+        "game_id", "move", "eval", "white", F.row_number().over(in_order).alias("ply"), F.count(F.lit(1)).over(Window.partitionBy("game_id")).alias("plies"))
+    rest = Window.partitionBy("game_id").orderBy("ply").rowsBetween(1, Window.unboundedFollowing)
+    upcoming = lambda odd: F.min(F.when(F.col("move").endswith("#") & (F.col("ply") % 2 == odd), F.col("ply"))).over(rest)
+    mates = plies.withColumns({"even": upcoming(0), "odd": upcoming(1), "mate_in": F.regexp_extract("eval", r"^#-?([0-9]+)$", 1).try_cast("int")})
+    for_white = ~F.col("eval").startswith("#-")
+    chances = mates.where((F.col("mate_in") >= 1) & (F.col("white") == F.when(for_white, 0).otherwise(1)))
+    last = F.col("ply") + 2 * F.col("mate_in").cast("long") - 1
+    own, others = (F.when(F.col("ply") % 2 == k, F.col("odd")).otherwise(F.col("even")) for k in (0, 1))
+    found = F.coalesce(own <= last, F.lit(False))
+    return (chances.withColumn("found", found).where(F.col("found") | (last <= F.col("plies")) | F.coalesce(others <= last, F.lit(False)))
+            .join(games.select("game_id", "white_elo", "black_elo"), "game_id")
+            .select("game_id", "ply", "mate_in", F.when(for_white, F.col("white_elo")).otherwise(F.col("black_elo")).alias("holder_elo"), "found"))
+
+
 def conversions(games: DataFrame, moves: DataFrame) -> DataFrame:
     """Every chance, last plies included, with ``converted``: the next ply has no
     evaluation (the mate was played), or there is no next ply and the holder won. Games
@@ -236,15 +289,17 @@ def conversion_rate_by_elo(games: DataFrame, moves: DataFrame) -> DataFrame:
 
 def report_tables(games: DataFrame, moves: DataFrame, root: str) -> DataFrame:
     """Drop and recreate the four tables the reports share, stored below ``root``; one row
-    per table with the rows written."""
-    spark = games.sparkSession
-    parts = {
-        "one_move_cm_games": mate_games(games, moves),
-        "one_move_cm_game_moves": mate_game_moves(games, moves),
-        "one_move_cm_moves": mate_chances(games, moves),
-        "one_move_cm_losses": reversals(games, moves),
-    }
-    counts = [(name, materialize(df, name, f"{root}/{name}")) for name, df in parts.items()]
+    per table with the rows written. Each is made from those stored before it."""
+    spark, counts = games.sparkSession, []
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        counts.append((name, materialize(rows, name, f"{root}/{name}")))
+        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+    with_mates = stored("one_move_cm_games", mate_games(games, moves))
+    plies = stored("one_move_cm_game_moves", moves.join(with_mates.select("game_id"), "game_id", "left_semi").select(*MOVE_COLUMNS))
+    stored("one_move_cm_moves", label_chances(plies))
+    stored("one_move_cm_losses", find_reversals(with_mates, plies))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -296,6 +351,27 @@ def player_found_vs_missed(spark, tables_dir, player: str = "Kestrel_Vane"):
     return found_vs_missed(mate_chances(games, moves).join(theirs, on="game_id", how="left_semi"))
 
 
+def player_own_chances(spark, tables_dir, player: str = "Kestrel_Vane"):
+    """Chances that one player held, found versus missed, in number and percent."""
+    games, moves = _tables(spark, tables_dir)
+    theirs = games.where((F.col("white") == player) | (F.col("black") == player))
+    held = _with_games(mate_chances(theirs, moves), theirs).where(holder_name() == player)
+    counts = found_vs_missed(held)
+    total = counts.agg(F.sum("chances")).scalar()
+    return counts.withColumn("pct", F.lit(100.0) * F.col("chances") / total)
+
+
+def forced_mate_found_by_elo(spark, tables_dir):
+    """Percent of forced mates carried out, per number of moves and rating bucket of the holder."""
+    return forced_mates(*_tables(spark, tables_dir)).groupBy("mate_in", bucket(F.col("holder_elo")).alias("player_elo")).agg(
+        F.count(F.lit(1)).alias("chances"), (F.lit(100.0) * F.count_if("found") / F.count(F.lit(1))).alias("checkmate_found_pct"))
+
+
+def move_quality_by_elo(spark, tables_dir):
+    """Marked mistakes and mean evaluation lost per rating bucket of the mover."""
+    return move_quality(*_tables(spark, tables_dir))
+
+
 def found_rate_by_game_type(spark, tables_dir):
     """Percent of chances found per game type."""
     games, moves = _tables(spark, tables_dir)

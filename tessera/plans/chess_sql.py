@@ -87,3 +87,29 @@ CONVERSION_RATE_SQL = _q("""SELECT count(*) AS chances, count(*) FILTER (WHERE c
   CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE converted)) / count(*) END AS conversion_rate FROM conv""")
 CONVERSION_BY_ELO_SQL = _q("""SELECT CAST(floor(h_elo / 100) * 100 AS INTEGER) AS fm_elo_floor, count(*) AS total,
   count(*) FILTER (WHERE converted) AS fcm, (count(*) FILTER (WHERE converted)) / count(*) AS pct FROM conv GROUP BY 1""")
+
+PLAYER_OWN_CHANCES_SQL = _q("""SELECT checkmate_in_one_found, count(*) AS chances, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+  FROM cg WHERE h_name = 'Kestrel_Vane' GROUP BY 1""")
+# Each forced mate with the plies it leaves, one by one.
+FORCED_MATES_SQL = """
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY move_number) AS ply, count(*) OVER (PARTITION BY game_id) AS plies
+           FROM chess_moves),
+c AS (SELECT game_id, ply, plies, CAST(regexp_extract(eval, '[0-9]+') AS INTEGER) AS n, starts_with(eval, '#-') AS black FROM p
+      WHERE regexp_full_match(eval, '#-?[0-9]+') AND white = CASE WHEN starts_with(eval, '#-') THEN 1 ELSE 0 END),
+s AS (SELECT c.game_id, c.ply, any_value(c.n) AS n, any_value(c.black) AS black, any_value(c.ply + 2 * c.n - 1 <= c.plies) AS whole,
+        coalesce(bool_or(ends_with(p.move, '#') AND (p.ply - c.ply) % 2 = 1), false) AS found,
+        coalesce(bool_or(ends_with(p.move, '#') AND (p.ply - c.ply) % 2 = 0), false) AS lost
+      FROM c LEFT JOIN p ON p.game_id = c.game_id AND p.ply > c.ply AND p.ply <= c.ply + 2 * c.n - 1
+      WHERE c.n > 0 GROUP BY 1, 2)
+SELECT n AS mate_in, CAST(floor(CASE WHEN s.black THEN black_elo ELSE white_elo END / 100) * 100 AS INTEGER) AS player_elo,
+  count(*) AS chances, 100.0 * count(*) FILTER (WHERE found) / count(*) AS checkmate_found_pct
+FROM s JOIN chess_games g USING (game_id) WHERE found OR whole OR lost GROUP BY 1, 2"""
+MOVE_QUALITY_SQL = """
+WITH s AS (SELECT *, TRY_CAST(eval AS DECIMAL(18,6)) AS now,
+             lag(TRY_CAST(eval AS DECIMAL(18,6))) OVER (PARTITION BY game_id ORDER BY move_number) AS prev FROM chess_moves),
+r AS (SELECT move, CAST(floor(CASE WHEN s.white = 1 THEN white_elo ELSE black_elo END / 100) * 100 AS INTEGER) AS player_elo,
+        regexp_extract(move, '[?!]*$') AS mark,
+        CASE WHEN abs(now) < 10 AND abs(prev) < 10 THEN greatest(CASE WHEN s.white = 1 THEN prev - now ELSE now - prev END, 0) END AS lost
+      FROM s JOIN chess_games g USING (game_id))
+SELECT player_elo, count(*) AS moves, count(*) FILTER (WHERE mark = '?!') AS inaccuracies, count(*) FILTER (WHERE mark = '?') AS mistakes,
+  count(*) FILTER (WHERE mark = '??') AS blunders, count(lost) AS scored, avg(CAST(lost AS DOUBLE)) AS mean_loss FROM r GROUP BY 1"""

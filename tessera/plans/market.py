@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, DecimalType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType,
@@ -34,7 +34,7 @@ from tessera.operators.timekeys import choose_buckets
 from tessera.operators.windows import trailing_mean
 from tessera.plans.tables import table
 from tessera.session import work_path
-from tessera.sources.files import empty_partitions, replace_partitions, spread, write_partitioned
+from tessera.sources.files import replace_partitions, spread, write_partitioned
 
 PRICE = DecimalType(18, 6)
 
@@ -259,21 +259,20 @@ def end_of_day(lines: DataFrame, out_root: str, dates: Sequence[str] | None = No
     """
     spark = lines.sparkSession
     root = out_root.rstrip("/")
-    write_partitioned(parse_feed_lines(lines), f"{root}/events", "partition")
+    seen = Observation()
+    parsed = parse_feed_lines(lines).observe(seen, F.array_join(F.collect_set("trade_dt"), " ").alias("days"))
+    write_partitioned(parsed, f"{root}/events", "partition")
     events = spark.read.schema(EVENT_SCHEMA).parquet(f"{root}/events")
     bucket_minutes = book_buckets(events, bucket_minutes)
-    known = {r["trade_dt"]: r for r in events.where("trade_dt is not null").groupBy("trade_dt").agg(
-        F.count_if(F.col("partition") == "T").alias("trades"), F.count_if(F.col("partition") == "Q").alias("quotes")).collect()}
-    days = sorted({date.fromisoformat(str(d)) for d in dates} if dates is not None else known)
+    days = sorted({date.fromisoformat(str(d)) for d in (dates if dates is not None else (seen.get.get("days") or "").split())})
     today = F.col("trade_dt").isin(days)
 
-    def land(df: DataFrame, name: str, counted: str) -> DataFrame:
-        replace_partitions(df, f"{root}/{name}", "trade_dt")
-        empty_partitions(df, f"{root}/{name}", "trade_dt", [d for d in days if d not in known or not known[d][counted]])
+    def land(df: DataFrame, name: str) -> DataFrame:
+        replace_partitions(df, f"{root}/{name}", "trade_dt", days)
         return spark.read.schema(_schema(df.columns)).parquet(f"{root}/{name}")
 
-    all_trades = land(clean_trades(events.where(today)), "trades", "trades")
-    quotes = land(land_quotes(events.where(today)), "quotes", "quotes").where(today)
+    all_trades = land(clean_trades(events.where(today)), "trades")
+    quotes = land(land_quotes(events.where(today)), "quotes").where(today)
     trades = all_trades.where(today)
     eve = F.col("trade_dt").isin([d - timedelta(1) for d in days]) & ~today
     late = events.where(eve & (F.col("partition") == "T")).select(*TRADE_COLUMNS)
@@ -281,10 +280,10 @@ def end_of_day(lines: DataFrame, out_root: str, dates: Sequence[str] | None = No
 
     # The averages are landed too: the as-of join reads its trade side twice (per-bucket
     # summary and main pass), and a stored table makes the second read a plain scan.
-    averaged = land(moving_average(trades, span_minutes, bucket_minutes), "trade_averages", "trades").where(today)
+    averaged = land(moving_average(trades, span_minutes, bucket_minutes), "trade_averages").where(today)
     enriched = enrich_quotes(reduce_quotes(quotes), averaged, bucket_minutes)
     closes = prior_closes(trades.select(*TRADE_COLUMNS).unionByName(before))
-    return land(add_movement(enriched, closes), "quote_movement", "quotes").where(today).select(*MOVEMENT_COLUMNS)
+    return land(add_movement(enriched, closes), "quote_movement").where(today).select(*MOVEMENT_COLUMNS)
 
 
 def _schema(columns: Sequence[str]) -> StructType:

@@ -9,7 +9,7 @@ compressed archive splits across many tasks without cutting a game in two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import strict_date, strict_int
@@ -181,35 +181,21 @@ def ingest_records(records: DataFrame, root: str, csv_rows_per_file: int | None
     staged_path = f"{root}/_records"
     has_eval = F.col("record").contains("%eval")
     month = F.col("month") if "month" in records.columns else archive_month(F.col("archive"))
+    seen = Observation()
     (records.select("archive", month.alias("month"), F.when(has_eval, F.col("record")).alias("record"))
+     .observe(seen, F.array_join(F.collect_set("month"), " ").alias("months"))  # at most those of the requested range
      .write.mode("overwrite").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
-    evaluated = staged.where(F.col("record").isNotNull())
-    games = parse_games(evaluated)
-    moves = parse_moves(evaluated)
-    replace_partitions(games, f"{root}/games", "month")
-    replace_partitions(moves, f"{root}/moves", "month")
-    # The months read: at most one per month of the requested range, so this list is
-    # metadata, and the stored tables are narrowed by partition pruning, not a join.
-    counts = {r["month"]: r["n"] for r in staged.groupBy("month").agg(F.count("record").alias("n")).collect() if r["month"]}
-    month_list, without = sorted(counts), sorted(m for m, n in counts.items() if not n)
-    empty_partitions(games, f"{root}/games", "month", without)
-    empty_partitions(moves, f"{root}/moves", "month", without)
-    months = spark.createDataFrame([(m,) for m in month_list], "month string")
-    stored_games = spark.read.parquet(f"{root}/games").where(F.col("month").isin(month_list))
-    stored_moves = spark.read.parquet(f"{root}/moves").where(F.col("month").isin(month_list))
-    if csv_rows_per_file:
-        # Copied from the stored tables, so nothing is parsed twice.
-        write_csv(stored_games.select(*GAME_COLUMNS), f"{root}/games_csv", rows_per_file=csv_rows_per_file,
-                  partition_by="month")
-        write_csv(stored_moves.select(*MOVE_COLUMNS), f"{root}/moves_csv", rows_per_file=csv_rows_per_file,
-                  partition_by="month")
-    g = stored_games.groupBy("month").agg(F.count(F.lit(1)).alias("games"))
-    m = stored_moves.groupBy("month").agg(F.count(F.lit(1)).alias("moves"))
-    return (
-        months.join(g, "month", "left").join(m, "month", "left")
-        .select("month", F.coalesce("games", F.lit(0)).alias("games"), F.coalesce("moves", F.lit(0)).alias("moves"))
-    )
+    months = sorted((seen.get.get("months") or "").split())
+    evaluated = spark.read.parquet(staged_path).where(F.col("record").isNotNull())
+    written = {}
+    for name, parsed in (("games", parse_games(evaluated)), ("moves", parse_moves(evaluated))):
+        written[name] = replace_partitions(parsed, f"{root}/{name}", "month", months)
+        if csv_rows_per_file and months:
+            # Copied from the stored months, so nothing is parsed twice.
+            stored = spark.read.schema(parsed.schema).parquet(f"{root}/{name}").where(F.col("month").isin(months)).select(*parsed.columns)
+            write_csv(stored, f"{root}/{name}_csv", rows_per_file=csv_rows_per_file, partition_by="month")
+            empty_partitions(stored, f"{root}/{name}_csv", "month", [m for m in months if not written[name][m]], "csv")
+    return spark.createDataFrame([(m, written["games"][m], written["moves"][m]) for m in months], "month string, games long, moves long")
 
 
 # Reports over the input tables -------------------------------------------------------

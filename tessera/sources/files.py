@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -44,18 +45,29 @@ def write_partitioned(df: DataFrame, path: str, by: str | list[str], mode: str =
     df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, by: str | list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, by: str | list[str], values: Iterable | None = None) -> dict:
     """Overwrite only the partitions present in ``df`` and leave every other one alone. Each gets
-    few files, however many tasks computed it."""
-    cols = [by] if isinstance(by, str) else list(by)
-    (df.hint("rebalance", *cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
-
+    few files, however many tasks computed it.
 
-def empty_partitions(df: DataFrame, path: str, by: str, values: Iterable) -> None:
+    With ``values``, the partitions of a single column ``by`` that this run is about, those without
+    rows are emptied too. Returns the rows written for each value, counted while writing.
+    """
+    cols = [by] if isinstance(by, str) else list(by)
+    gathered, values, written = df.hint("rebalance", *cols), list(values or []), Observation()
+    if values:
+        gathered = gathered.observe(written, *(F.count_if(F.col(by) == F.lit(v)).alias(f"n{i}") for i, v in enumerate(values)))
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    if not values:
+        return {}
+    rows = {v: written.get.get(f"n{i}") or 0 for i, v in enumerate(values)}
+    empty_partitions(df, path, by, [v for v, n in rows.items() if not n])
+    return rows
+
+
+def empty_partitions(df: DataFrame, path: str, by: str, values: Iterable, kind: str = "parquet") -> None:
     """Replace the given partitions by empty ones with the columns of ``df``."""
     for value in values:
-        df.limit(0).drop(by).write.mode("overwrite").parquet(f"{path}/{by}={value}")
+        df.limit(0).drop(by).write.mode("overwrite").option("header", "true").format(kind).save(f"{path}/{by}={value}")
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int | None = None, header: bool = True,

@@ -5,21 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def materialize(df: DataFrame, name: str, path: str | None = None) -> int:
     """Drop and recreate the table ``name`` from ``df`` and return its row count.
 
-    The count is read back from the stored table (a cheap Parquet footer-driven count), so
-    the defining query runs once. ``path`` makes it an external table at that location.
+    Rows are counted while they are written. ``path`` makes it an external table at that location.
     """
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet")
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
-    return spark.table(name).count()
+    return written.get.get("rows") or 0
 
 
 @contextmanager

@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.functions.math import ratio
 from tessera.functions.parse import json_object
+from tessera.operators.timekeys import start_of_hour
 from tessera.session import work_path
 
 THRESHOLD = 900.0
 ROUTE_COLUMNS = ["kafka_partition", "kafka_offset", "value", "route"]
+ALERT_SCHEMA = "hour timestamp_ntz, fraud long, legit long, invalid long, fraud_pct double"
 MESSAGE_SCHEMA = "kafka_partition int, kafka_offset bigint, published_at timestamp_ntz, value string"
 
 
@@ -38,11 +41,13 @@ def route(messages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def message_stream(spark: SparkSession, tables_dir: str, table_name: str = "transfer_messages",
                    max_files_per_trigger: int | None = 1000) -> DataFrame:
     """The message table, one file or a folder of them, as a stream of its Parquet files (new
-    files are new messages), at most ``max_files_per_trigger`` files per micro-batch."""
+    files are new messages), at most ``max_files_per_trigger`` files per micro-batch. Other
+    tables beside it are not read, whatever their names begin with."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(f"{tables_dir.rstrip('/')}/{table_name}*.parquet")
+    # A stream source takes a single file only by a pattern; this one matches nothing else.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/[{table_name[0]}]{table_name[1:]}.parquet")
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -81,6 +86,47 @@ def start_routing(messages: DataFrame, out: str, checkpoint: str, threshold: flo
     return writer.start() if sink_format == "kafka" else writer.start(out)
 
 
+def hourly_alerts(messages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Messages per clock hour of ``published_at`` and route, and the suspicious share of the valid ones in
+    percent. For batches and streams; a stream counts messages however late they arrive, as its
+    state is no more than one row an hour."""
+    routed = messages.select(start_of_hour(F.col("published_at")).alias("hour"), route_of(F.col("value"), threshold).alias("route"))
+    counts = routed.groupBy("hour").agg(*(F.count_if(F.col("route") == r).alias(r) for r in ("fraud", "legit", "invalid")))
+    return counts.withColumn("fraud_pct", ratio(F.lit(100) * F.col("fraud"), F.col("fraud") + F.col("legit")))
+
+
+def start_hourly_alerts(messages: DataFrame, out: str, checkpoint: str, threshold: float = THRESHOLD,
+                        available_now: bool = True) -> StreamingQuery:
+    """Keep the hourly counts of a message stream up to date below ``out``.
+
+    Each micro-batch stores the whole table, which ``latest_alerts`` reads, under its own number. The counts live in the
+    state store below ``checkpoint``. A batch that is repeated after a failure starts from the
+    state before it and stores the same table again, so no message is dropped or counted twice.
+    """
+    def store(table: DataFrame, batch: int) -> None:
+        table.coalesce(1).write.mode("overwrite").parquet(f"{out}/batch={batch}")
+
+    writer = hourly_alerts(messages, threshold).writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def latest_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The newest table that ``start_hourly_alerts`` has stored below ``out``."""
+    stored = spark.read.schema(f"{ALERT_SCHEMA}, batch long").parquet(out)
+    newest = stored.agg(F.max("batch")).first()[0]
+    return stored.where(F.col("batch").eqNullSafe(F.lit(newest))).drop("batch")
+
+
+def transfer_hourly_alerts(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Run the hourly counts over the message table until they have caught up."""
+    root = work_path(spark, "transfer_alerts")
+    query = start_hourly_alerts(message_stream(spark, tables_dir), f"{root}/hours", f"{root}/checkpoint", threshold)
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return latest_alerts(spark, f"{root}/hours")
+
+
 def transfer_routing(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Run the routing stream over the message table until it has caught up, then return
     what was published: one row per message with its route."""
@@ -93,7 +139,7 @@ def transfer_routing(spark: SparkSession, tables_dir: str, threshold: float = TH
     return stored.parquet(f"{root}/topics").select(*ROUTE_COLUMNS)
 
 
-# Result SQL (DuckDB dialect): the route of every message of the table.
+# Result SQL (DuckDB dialect): the route of every message of the table, and the hourly counts.
 TRANSFER_ROUTES_SQL = r"""
 SELECT kafka_partition, kafka_offset, value,
   CASE WHEN value IS NULL OR NOT json_valid(value) OR regexp_matches(value, ',\s*[}\]]')
@@ -102,3 +148,9 @@ SELECT kafka_partition, kafka_offset, value,
        WHEN CAST(json_extract(value, '$.amount') AS DOUBLE) >= 900 THEN 'fraud'
        ELSE 'legit' END AS route
 FROM transfer_messages"""
+
+HOURLY_ALERTS_SQL = """
+SELECT CAST(date_trunc('hour', published_at) AS TIMESTAMP) AS hour, count(*) FILTER (WHERE route = 'fraud') AS fraud,
+  count(*) FILTER (WHERE route = 'legit') AS legit, count(*) FILTER (WHERE route = 'invalid') AS invalid,
+  100.0 * count(*) FILTER (WHERE route = 'fraud') / nullif(count(*) FILTER (WHERE route <> 'invalid'), 0) AS fraud_pct
+FROM (""" + TRANSFER_ROUTES_SQL.replace("SELECT kafka_partition,", "SELECT published_at, kafka_partition,", 1) + """) GROUP BY 1"""
