@@ -27,14 +27,17 @@ from pyspark.sql.types import (
     DateType, DecimalType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType,
 )
 
+from tessera.functions.math import ratio
 from tessera.functions.parse import is_flat, json_object, strict_date, strict_decimal, strict_int, strict_timestamp
 from tessera.operators.asof import asof_join
 from tessera.operators.dedup import keep_first, keep_one
+from tessera.operators.relational import union_aligned
 from tessera.operators.timekeys import choose_buckets
 from tessera.operators.windows import trailing_mean
 from tessera.plans.tables import table
 from tessera.session import work_path
 from tessera.sources.files import replace_partitions, spread, write_partitioned
+from tessera.sources.tables import register
 
 PRICE = DecimalType(18, 6)
 
@@ -75,7 +78,7 @@ JSON_FIELDS = StructType([StructField(k, StringType()) for k in (
 
 
 def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col: str = "line",
-                     keep_source: bool = False) -> DataFrame:
+                     keep_source: bool = False, trade_price_index: int = 8, price_type: DecimalType = PRICE) -> DataFrame:
     """Feed lines (``file_col``, ``line_col``) to the 14-column event table.
 
     Lines of files under ``feeds/csv/`` are comma-separated: 0 trade_dt, 1 arrival_tm,
@@ -88,6 +91,9 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
     has its exact form (see ``tessera.functions.parse``). Good lines get ``partition`` =
     their type; every other line gets ``partition = 'B'``, its text in ``meta_data`` and
     NULL elsewhere, so good plus bad rows always equal the input lines.
+
+    Feeds that put a trade's price elsewhere name its field with ``trade_price_index``. Prices have
+    ``price_type``, rounded half up; a price that does not fit it makes its line bad.
     """
     text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     path = F.col(file_col)
@@ -106,6 +112,9 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
     def pick(pos: int, key: str):
         return F.coalesce(F.get(c, F.lit(pos)), j[key])
 
+    def price(pos: int, key: str):
+        return strict_decimal(pick(pos, key), price_type.precision, price_type.scale)
+
     typed = F.struct(
         "__source", "__text",
         strict_date(pick(0, "trade_dt")).alias("trade_dt"),
@@ -115,10 +124,10 @@ def parse_feed_lines(lines: DataFrame, file_col: str = "source_file", line_col:
         strict_timestamp(pick(4, "event_tm")).alias("event_tm"),
         strict_int(pick(5, "event_seq_nb")).alias("event_seq_nb"),
         pick(6, "exchange").alias("exchange"),
-        strict_decimal(pick(8, "price")).alias("trade_pr"),
-        strict_decimal(pick(7, "bid_pr")).alias("bid_pr"),
+        price(trade_price_index, "price").alias("trade_pr"),
+        price(7, "bid_pr").alias("bid_pr"),
         strict_int(pick(8, "bid_size")).alias("bid_size"),
-        strict_decimal(pick(9, "ask_pr")).alias("ask_pr"),
+        price(9, "ask_pr").alias("ask_pr"),
         strict_int(pick(10, "ask_size")).alias("ask_size"),
     )
     # A second operator boundary: typing and the validity checks each get their own
@@ -171,6 +180,34 @@ def clean_trades(events: DataFrame) -> DataFrame:
     return keep_first(trades, EVENT_KEY, [F.col("arrival_tm")])
 
 
+def latest_trades(events: DataFrame) -> DataFrame:
+    """Trades as last delivered: per event key, every row with the latest arrival. For feeds whose
+    re-sent lines correct earlier ones."""
+    trades = events.where(F.col("partition") == "T").select(*TRADE_COLUMNS)
+    return keep_first(trades, EVENT_KEY, [F.desc("arrival_tm")])
+
+
+def trade_throughs(trades: DataFrame, quotes: DataFrame, bucket_minutes: int | str | None = "auto") -> DataFrame:
+    """Per day, symbol and exchange: trades, those another exchange was quoting for, and those done at a worse price than
+    such a quote, with the largest difference. Equal trade rows count once.
+
+    Every trade looks up the latest strictly earlier quote of each other exchange of its day in one as-of join, so it
+    is copied once per exchange and never meets a list of quotes.
+    """
+    quoting = quotes.groupBy("trade_dt").agg(F.collect_set("exchange").alias("quoting"))
+    asked = (trades.select(*TRADE_COLUMNS).distinct().join(quoting, "trade_dt", "left").withColumnRenamed("exchange", "own")
+             .withColumn("exchange", F.explode_outer(F.filter("quoting", lambda x: x != F.col("own")))).drop("quoting"))
+    found = asof_join(asked, quotes, BOOK, "event_tm", {"bid": "bid_pr", "ask": "ask_pr"}, ["event_seq_nb", "bid_pr", "ask_pr"],
+                      bucket_minutes=bucket_minutes)
+    gap = F.greatest(F.col("trade_pr") - F.col("ask"), F.col("bid") - F.col("trade_pr"))
+    each = found.groupBy("own", *(c for c in TRADE_COLUMNS if c != "exchange")).agg(F.max(gap).alias("gap"))
+    through = F.col("gap") > 0
+    return each.groupBy("trade_dt", "symbol", F.col("own").alias("exchange")).agg(
+        F.count(F.lit(1)).alias("trades"), F.count("gap").alias("compared"), F.count_if(through).alias("through"),
+        (F.lit(100.0) * ratio(F.count_if(through), F.count("gap"))).alias("through_pct"),
+        F.max(F.when(through, F.col("gap"))).cast("decimal(19,6)").alias("worst_gap"))
+
+
 def redelivery_report(events: DataFrame) -> DataFrame:
     """Per day, symbol and exchange with re-delivered trades: the trade events delivered
     more than once, and the rows the dedup drops (deliveries later than the event's
@@ -350,6 +387,37 @@ def trade_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(_schema(TRADE_COLUMNS)).parquet(out).select(*TRADE_COLUMNS)
 
 
+def trade_clean_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades as last delivered, landed by trade day and returned from storage."""
+    out = work_path(spark, "latest_trades")
+    write_partitioned(latest_trades(_landed_events(spark, tables_dir)), out, "trade_dt", few_files=True)
+    return spark.read.schema(_schema(TRADE_COLUMNS)).parquet(out).select(*TRADE_COLUMNS)
+
+
+def tick_ingest_price_layout(spark: SparkSession, tables_dir: str, trade_price_index: int = 8,
+                             price_type: DecimalType = DecimalType(10, 0)) -> DataFrame:
+    """The feed ingest with another price field and type, to match tables that were stored that way."""
+    events = parse_feed_lines(spread(table(spark, tables_dir, "tick_lines")), trade_price_index=trade_price_index, price_type=price_type)
+    out = work_path(spark, "tick_events")
+    write_partitioned(events, out, "partition")
+    return spark.read.schema(events.schema).parquet(out).select(*EVENT_COLUMNS)
+
+
+def trade_through_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades done at a worse price than another exchange was quoting."""
+    events = _landed_events(spark, tables_dir)
+    return trade_throughs(clean_trades(events), land_quotes(events), book_buckets(events))
+
+
+def feed_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades, quotes and bad lines per feed and day, over both feeds."""
+    feeds = ("tick_lines", "aligned_tick_lines")
+    events = union_aligned([_events(spark, tables_dir, name).select("trade_dt", "partition") for name in feeds], "feed", feeds)
+    with register({"feed_events": events}) as session:
+        return session.sql("""SELECT feed, trade_dt, count_if(partition = 'T') AS trades, count_if(partition = 'Q') AS quotes,
+                                     count_if(partition = 'B') AS bad FROM feed_events GROUP BY feed, trade_dt""")
+
+
 def quote_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes, landed by trade day and returned from storage."""
     out = work_path(spark, "quotes")

@@ -137,3 +137,20 @@ SELECT coalesce(rep.trade_dt, dro.trade_dt) AS trade_dt, coalesce(rep.symbol, dr
   coalesce(rep.exchange, dro.exchange) AS exchange, coalesce(redelivered_events, 0) AS redelivered_events,
   coalesce(dropped_rows, 0) AS dropped_rows
 FROM rep FULL JOIN dro ON rep.trade_dt = dro.trade_dt AND rep.symbol = dro.symbol AND rep.exchange = dro.exchange"""
+
+LATEST_TRADES_SQL = "WITH " + _EVENTS + """ SELECT trade_dt, symbol, exchange, event_seq_nb, event_tm, arrival_tm, trade_pr
+FROM events WHERE partition = 'T'
+QUALIFY arrival_tm = max(arrival_tm) OVER (PARTITION BY trade_dt, symbol, exchange, event_seq_nb, event_tm)"""
+PRICE_LAYOUT_SQL = TICK_EVENTS_SQL.replace("DECIMAL(18,6)", "DECIMAL(10,0)")
+FEED_ACTIVITY_SQL = " UNION ALL ".join("SELECT * FROM (WITH " + _EVENTS.replace("FROM tick_lines", f"FROM {feed}") + f""" SELECT '{feed}' AS feed, trade_dt,
+  count(*) FILTER (WHERE partition = 'T') AS trades, count(*) FILTER (WHERE partition = 'Q') AS quotes,
+  count(*) FILTER (WHERE partition = 'B') AS bad FROM events GROUP BY trade_dt)""" for feed in ("tick_lines", "aligned_tick_lines"))
+# The standing quote of each other exchange by brute force: of all earlier ones, the last.
+TRADE_THROUGH_SQL = "WITH " + _TRADES + """, t AS (SELECT row_number() OVER () AS id, * FROM (SELECT DISTINCT * FROM trades)),
+s AS (SELECT t.id, q.bid_pr, q.ask_pr, t.trade_pr FROM t JOIN quotes q
+      ON q.trade_dt = t.trade_dt AND q.symbol = t.symbol AND q.exchange <> t.exchange AND q.event_tm < t.event_tm
+      QUALIFY row_number() OVER (PARTITION BY t.id, q.exchange ORDER BY q.event_tm DESC, q.event_seq_nb DESC, q.bid_pr DESC, q.ask_pr DESC) = 1),
+g AS (SELECT id, max(greatest(trade_pr - ask_pr, bid_pr - trade_pr)) AS gap FROM s GROUP BY id)
+SELECT trade_dt, symbol, exchange, count(*) AS trades, count(gap) AS compared, count(*) FILTER (WHERE gap > 0) AS through,
+  100.0 * count(*) FILTER (WHERE gap > 0) / nullif(count(gap), 0) AS through_pct, max(gap) FILTER (WHERE gap > 0) AS worst_gap
+FROM t LEFT JOIN g USING (id) GROUP BY ALL"""

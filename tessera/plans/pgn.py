@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.math import ratio
 from tessera.functions.parse import strict_date, strict_int
 from tessera.functions.text import collapse_ws, tag_arrays, tag_lookup, tag_value
 from tessera.operators.relational import key_violations
@@ -123,6 +124,23 @@ def parse_moves(records: DataFrame, max_plies: int = MAX_PLIES) -> DataFrame:
     )
 
 
+def opening_scores(records: DataFrame) -> DataFrame:
+    """Per opening code (the ECO tag, NULL where it is missing): different games, their results, and White's score in
+    percent of the decided and drawn ones. Of records (``record_id``, ``record``) with equal game id the one with
+    the lowest ``record_id`` counts; those without an id count one by one. A partial aggregate on the tags
+    alone picks them, so no text is shuffled."""
+    names, values = tag_arrays(F.substring_index(F.regexp_replace("record", "\r", ""), "\n\n", 1))
+    tags = computed_once(records.select("record_id", names.alias("names"), values.alias("values")))
+    tag = lambda name: tag_lookup(F.col("names"), F.col("values"), name)
+    game = F.nullif(F.substring_index(tag("Site"), "/", -1), F.lit(""))
+    games = (tags.select("record_id", game.alias("game_id"), F.struct(tag("ECO").alias("eco"), tag("Result").alias("result")).alias("found"))
+             .groupBy("game_id", F.when(F.col("game_id").isNull(), F.col("record_id")).alias("own")).agg(F.min_by("found", "record_id").alias("found")))
+    result = lambda text: F.count_if(F.col("found.result") == text)
+    counts = games.groupBy("found.eco").agg(F.count(F.lit(1)).alias("games"), result("1-0").alias("white_wins"),
+                                            result("1/2-1/2").alias("draws"), result("0-1").alias("black_wins"))
+    return counts.withColumn("white_score_pct", F.lit(100.0) * ratio(F.col("white_wins") + F.col("draws") / 2, F.col("white_wins") + F.col("draws") + F.col("black_wins")))
+
+
 def drop_incomplete_games(moves: DataFrame) -> DataFrame:
     """Remove every move of a game in which a ply that is not a mating move (not ending in
     ``#``) has no evaluation (``-``). An anti join against the few incomplete game ids;
@@ -205,6 +223,11 @@ def pgn_eval_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eval_games(table(spark, tables_dir, "pgn_records")).select("record_id", "archive", "record")
 
 
+def opening_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How White and Black score in each opening, over all archived games."""
+    return opening_scores(table(spark, tables_dir, "pgn_records"))
+
+
 def pgn_eval_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games, evaluated games and their share per archive month."""
     return eval_coverage(table(spark, tables_dir, "pgn_records"))

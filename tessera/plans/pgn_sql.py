@@ -83,3 +83,11 @@ SELECT month, count(*) AS plies, count(*) FILTER (WHERE eval <> '-') AS evaluate
        THEN (count(*) FILTER (WHERE eval <> '-' AND NOT ends_with(move, '#')))
             / (count(*) FILTER (WHERE NOT ends_with(move, '#'))) END AS eval_share
 FROM chess_moves GROUP BY month"""
+
+OPENING_RESULTS_SQL = f"""
+WITH hd AS (SELECT record_id, split_part(replace(record, chr(13), ''), chr(10) || chr(10), 1) AS header FROM pgn_records),
+t AS (SELECT record_id, nullif(string_split({_tag('Site')}, '/')[-1], '') AS game_id, {_tag('ECO')} AS eco, {_tag('Result')} AS result FROM hd),
+g AS (SELECT * FROM t QUALIFY game_id IS NULL OR row_number() OVER (PARTITION BY game_id ORDER BY record_id) = 1)
+SELECT eco, count(*) AS games, count(*) FILTER (WHERE result = '1-0') AS white_wins, count(*) FILTER (WHERE result = '1/2-1/2') AS draws,
+  count(*) FILTER (WHERE result = '0-1') AS black_wins, 100.0 * (count(*) FILTER (WHERE result = '1-0') + count(*) FILTER (WHERE result = '1/2-1/2') / 2)
+    / nullif(count(*) FILTER (WHERE result IN ('1-0', '0-1', '1/2-1/2')), 0) AS white_score_pct FROM g GROUP BY 1"""

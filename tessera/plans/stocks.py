@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 
 from tessera.functions.math import ratio
 from tessera.operators.profile import column_profile
-from tessera.operators.reshape import computed_once
+from tessera.operators.reshape import computed_once, pivot_tags
 from tessera.plans.tables import table
 from tessera.session import work_path
 from tessera.sources.files import replace_partitions
@@ -72,6 +72,18 @@ NUMBER_FORM = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 INT_FORM = r"^\s*[+-]?\d+\s*\z"
 
 
+def _in_name(file: Column, part: int) -> Column:
+    """The symbol (1) or the date (2) in the base name ``SYMBOL_yyyy-MM-dd.csv``, else an empty text."""
+    return F.regexp_extract(F.regexp_extract(file, r"([^/]+)$", 1), r"^(.+)_(\d{4}-\d{2}-\d{2})\.csv\z", part)
+
+
+def file_dates(lines: DataFrame, file_col: str = "file_name") -> list:
+    """The dates in the names of the files that ``lines`` come from; nothing is parsed for it."""
+    day = _in_name(F.col(file_col), 2)
+    found = lines.select(F.when(day != "", day.try_cast("date")).alias("date")).distinct().where("date is not null")
+    return sorted(r["date"] for r in found.collect())
+
+
 def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line",
                        line_no_col: str | None = "line_no") -> DataFrame:
     """Headerless minute-bar CSV lines (file, line number, text) to typed bars.
@@ -81,9 +93,7 @@ def parse_minute_lines(lines: DataFrame, file_col: str = "file_name", line_col:
     drop out). Copies of a file under other folders are the same file, so each
     (symbol, ts) is kept once: the copy from the first path, by an aggregate that combines
     map-side."""
-    base = F.regexp_extract(F.col(file_col), r"([^/]+)$", 1)
-    name = F.regexp_extract(base, r"^(.+)_(\d{4}-\d{2}-\d{2})\.csv\z", 1)
-    day = F.regexp_extract(base, r"^(.+)_(\d{4}-\d{2}-\d{2})\.csv\z", 2)
+    name, day = _in_name(F.col(file_col), 1), _in_name(F.col(file_col), 2)
     parts = F.split(F.col(line_col), ",", -1)
 
     def num(i: int) -> Column:
@@ -123,12 +133,50 @@ def land_minute_files(spark: SparkSession, paths: str | list[str], out: str) ->
 
 def land_minute_bars(lines: DataFrame, out: str, file_col: str = "file_name",
                      line_no_col: str | None = "line_no") -> DataFrame:
-    """Write parsed bars partitioned by ``date``, replacing only the dates present, and
-    return the stored rows of those dates."""
-    bars = parse_minute_lines(lines, file_col=file_col, line_no_col=line_no_col)
-    replace_partitions(bars, out, "date")
+    """Write parsed bars partitioned by ``date``, replacing only the dates in the files' names, and
+    return the stored rows of those dates. A date whose files hold no valid line is emptied."""
+    dates = file_dates(lines, file_col)
+    replace_partitions(parse_minute_lines(lines, file_col=file_col, line_no_col=line_no_col), out, "date", dates)
     stored = lines.sparkSession.read.schema(BAR_SCHEMA).parquet(out)
-    return stored.join(bars.select("date").distinct(), "date", "left_semi").select(*BAR_COLUMNS)
+    return stored.where(F.col("date").isin(dates)).select(*BAR_COLUMNS)
+
+
+def roll_up(bars: DataFrame) -> DataFrame:
+    """Minute bars to one bar per symbol and day: first open, highest high, lowest low, last close and
+    adjusted close, total volume, and the number of minutes. One aggregate, combined before its shuffle."""
+    first, last = (lambda c: F.min_by(c, "ts").alias(c)), (lambda c: F.max_by(c, "ts").alias(c))
+    return bars.groupBy("symbol", "date").agg(
+        first("open"), F.max("high").alias("high"), F.min("low").alias("low"), last("close"), F.sum("volume").alias("volume"),
+        last("adj_close"), F.count(F.lit(1)).alias("minutes"))
+
+
+def land_daily_bars(lines: DataFrame, root: str, file_col: str = "file_name", line_no_col: str | None = "line_no") -> DataFrame:
+    """Land minute-bar lines below ``root`` as ``minute_bars`` and as ``daily_bars``, both by date, replacing
+    only the dates in the files' names, and return the stored daily bars of those dates."""
+    daily, dates = roll_up(land_minute_bars(lines, f"{root}/minute_bars", file_col, line_no_col)), file_dates(lines, file_col)
+    replace_partitions(daily, f"{root}/daily_bars", "date", dates)
+    stored = lines.sparkSession.read.schema(daily.schema).parquet(f"{root}/daily_bars")
+    return stored.where(F.col("date").isin(dates)).select(*daily.columns)
+
+
+def yearly_risk(bars: DataFrame) -> DataFrame:
+    """Return, volatility and deepest fall of each symbol and calendar year, in percent.
+
+    A date's price is the greatest valid ``adj_close`` among its rows, so repeated rows change nothing. Returns
+    are measured from date to date, also across years. A year's return starts from the last price before
+    it. Repeats are combined before the windows, which then hold one row per symbol and trading day.
+    """
+    price = F.col("adj_close").cast("double")
+    valid = bars.where(price.isNotNull() & ~F.isnan(price) & (price > 0) & (price < float("inf")))
+    daily = valid.groupBy("symbol", "date").agg(F.max(price).alias("price")).withColumn("year", F.year("date"))
+    in_year = Window.partitionBy("symbol", "year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.lag("price").over(Window.partitionBy("symbol").orderBy("date"))
+    moved = daily.withColumn("before", before).withColumns({
+        "change": F.col("price") / F.col("before") - 1, "fall": 1 - F.col("price") / F.max("price").over(in_year)})
+    base = F.coalesce(F.min_by("before", "date"), F.min_by("price", "date"))
+    return moved.groupBy("symbol", "year").agg(
+        F.count(F.lit(1)).alias("days"), (100 * (F.max_by("price", "date") / base - 1)).alias("return_pct"),
+        (100 * F.when(F.count("change") > 1, F.stddev_samp("change"))).alias("volatility_pct"), (100 * F.max("fall")).alias("max_drawdown_pct"))
 
 
 def preview(bars: DataFrame, n: int = 5) -> DataFrame:
@@ -204,3 +252,18 @@ def minute_bar_landing(spark, tables_dir):
 def minute_bar_preview(spark, tables_dir, n: int = 5):
     """The first n bars of each symbol and day."""
     return preview(parse_minute_lines(table(spark, tables_dir, "minute_bar_lines")), n)
+
+
+def daily_bars_from_minutes(spark, tables_dir):
+    """Daily bars rolled up from the minute-bar lines, both landed below the working folder."""
+    return land_daily_bars(table(spark, tables_dir, "minute_bar_lines"), work_path(spark, "bars"))
+
+
+def price_risk_report(spark, tables_dir):
+    """Yearly return, volatility and deepest fall of every symbol."""
+    return yearly_risk(_bars(spark, tables_dir))
+
+
+def mean_price_table(spark, tables_dir):
+    """The mean of every price column, one row per symbol."""
+    return pivot_tags(profile(_bars(spark, tables_dir)), ["symbol"], "column_name", "mean", PRICE_COLUMNS)

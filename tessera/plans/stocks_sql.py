@@ -52,3 +52,16 @@ p AS (
 MINUTE_LANDING_SQL = "WITH " + _MINUTES + " SELECT * FROM bars"
 MINUTE_PREVIEW_SQL = ("WITH " + _MINUTES + " SELECT * FROM bars "
                       "QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY ts) <= 5")
+DAILY_FROM_MINUTES_SQL = "WITH " + _MINUTES + """
+SELECT symbol, date, arg_min(open, ts) AS open, max(high) AS high, min(low) AS low, arg_max(close, ts) AS close,
+  CAST(sum(volume) AS BIGINT) AS volume, arg_max(adj_close, ts) AS adj_close, count(*) AS minutes FROM bars GROUP BY 1, 2"""
+PRICE_RISK_SQL = """
+WITH d AS (SELECT symbol, date, max(adj_close) AS price FROM daily_bars
+           WHERE isfinite(adj_close) AND adj_close > 0 GROUP BY 1, 2),
+m AS (SELECT *, year(date) AS y, lag(price) OVER (PARTITION BY symbol ORDER BY date) AS before,
+        max(price) OVER (PARTITION BY symbol, year(date) ORDER BY date) AS peak FROM d)
+SELECT symbol, CAST(y AS INTEGER) AS year, count(*) AS days,
+  100 * (arg_max(price, date) / coalesce(arg_min_null(before, date), arg_min(price, date)) - 1) AS return_pct,
+  100 * stddev_samp(price / before - 1) AS volatility_pct, 100 * max(1 - price / peak) AS max_drawdown_pct
+FROM m GROUP BY 1, 2"""
+MEAN_PRICES_SQL = f"SELECT symbol, {', '.join(f'avg(CAST({c} AS DOUBLE)) AS {c}' for c in _COLS)} FROM daily_bars GROUP BY 1"

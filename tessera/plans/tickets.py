@@ -57,12 +57,31 @@ def top_event(sales: DataFrame, first_date: str | None = None, last_date: str |
     return totals.orderBy(F.col("tickets").desc(), F.col("event_name").desc()).limit(1)
 
 
+def event_sales(sales: DataFrame) -> DataFrame:
+    """Sales, tickets, revenue and distinct buyers per event. Rows that share a ``ticket_id`` are copies of
+    one sale, delivered again, and count once."""
+    once = sales.dropDuplicates(["ticket_id"])
+    total = lambda x, kind: F.coalesce(F.sum(x), F.lit(0)).cast(kind)
+    return once.groupBy("event_id").agg(
+        F.max(F.trim("event_name")).alias("event_name"), F.count(F.lit(1)).alias("sales"), total("num_tickets", "bigint").alias("tickets"),
+        total(F.col("price") * F.col("num_tickets"), "decimal(38,2)").alias("revenue"), F.count_distinct("customer_id").alias("customers"))
+
+
+def event_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each event sold, repeated deliveries left out."""
+    return event_sales(table(spark, tables_dir, "ticket_sales_event"))
+
+
 def top_ticket_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best-selling event."""
     return top_event(table(spark, tables_dir, "ticket_sales_event"))
 
 
-# Result SQL (DuckDB dialect) for the best-selling event.
+# Result SQL (DuckDB dialect) for the sales per event and the best-selling one.
+EVENT_SALES_SQL = """
+SELECT event_id, max(trim(event_name, ' ')) AS event_name, count(*) AS sales, CAST(coalesce(sum(num_tickets), 0) AS BIGINT) AS tickets,
+  CAST(coalesce(sum(price * num_tickets), 0) AS DECIMAL(38,2)) AS revenue, count(DISTINCT customer_id) AS customers
+FROM (SELECT DISTINCT ON (ticket_id) * FROM ticket_sales_event) GROUP BY event_id"""
 TOP_TICKET_EVENT_SQL = """
 SELECT event_name, CAST(coalesce(sum(num_tickets), 0) AS BIGINT) AS tickets FROM ticket_sales_event
 GROUP BY event_name ORDER BY tickets DESC, event_name DESC LIMIT 1"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans.market import parse_feed_lines
+from tessera.plans.market import EVENT_COLUMNS, EVENT_SCHEMA, parse_feed_lines
+from tessera.session import work_path
 
 
 def feed_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
@@ -26,6 +27,17 @@ def feed_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
 
 
+def line_table_stream(spark: SparkSession, tables_dir: str, table_name: str = "tick_lines",
+                      max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """A table of feed lines (``source_file``, ``line``), one Parquet file or a folder of them, as a stream: files
+    that are added to it are new lines."""
+    reader = spark.readStream.schema("source_file string, line string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    # A stream source takes a single file only by a pattern; this one matches nothing else.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/[{table_name[0]}]{table_name[1:]}.parquet")
+
+
 def start_tick_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     """Parse streaming feed lines exactly as the batch ingest does and append them to the
@@ -40,3 +52,13 @@ def start_tick_stream(lines: DataFrame, out: str, checkpoint: str, available_now
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start(out)
+
+
+def tick_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest stream over the feed lines until it has caught up, and return the event table it wrote."""
+    root = work_path(spark, "tick_stream")
+    query = start_tick_stream(line_table_stream(spark, tables_dir), f"{root}/events", f"{root}/checkpoint")
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return spark.read.schema(EVENT_SCHEMA).parquet(f"{root}/events").select(*EVENT_COLUMNS)

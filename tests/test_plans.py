@@ -7,14 +7,14 @@ import inspect
 
 import pytest
 
-from tessera.plans import chess, market, pgn, qa, stocks, task_logs, tickets, vehicles
+from tessera.plans import chess, chess_archive, market, pgn, qa, stocks, task_logs, tickets, transfers as transfer_reports, vehicles
 from tessera.streaming import transfers
 
-MODULES = [market, pgn, chess, stocks, vehicles, qa, tickets, task_logs]
+MODULES = [market, pgn, chess, stocks, vehicles, qa, tickets, task_logs, transfer_reports, chess_archive]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
 WRITERS = {"tick_ingest", "trade_clean", "quote_landing", "end_of_day_quotes", "minute_bar_landing",
-           "chess_report_tables"}
+           "chess_report_tables", "trade_clean_latest", "tick_ingest_price_layout", "daily_bars_from_minutes"}
 
 
 def _reports():

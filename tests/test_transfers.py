@@ -34,8 +34,8 @@ def test_routes(spark):
 def test_stream_equals_batch_after_restart(spark, tmp_path):
     import pandas as pd
 
-    src = tmp_path / "tables"
-    src.mkdir()
+    src = tmp_path / "tables" / "transfer_messages.parquet"
+    src.mkdir(parents=True)
 
     def deliver(name, part):
         frame = pd.DataFrame([(p, o, pd.NaT, v) for p, o, v, _ in part],
@@ -46,14 +46,14 @@ def test_stream_equals_batch_after_restart(spark, tmp_path):
     out, ck = str(tmp_path / "topics"), str(tmp_path / "ck")
 
     def run():
-        q = transfers.start_routing(transfers.message_stream(spark, str(src), max_files_per_trigger=1), out, ck)
+        q = transfers.start_routing(transfers.message_stream(spark, str(src.parent), max_files_per_trigger=1), out, ck)
         q.awaitTermination()
         return spark.read.parquet(out).count()
 
-    deliver("transfer_messages-1.parquet", MESSAGES[:6])
+    deliver("part-1.parquet", MESSAGES[:6])
     assert run() == 6
-    deliver("transfer_messages-2.parquet", MESSAGES[6:9])
-    deliver("transfer_messages-3.parquet", MESSAGES[9:])
+    deliver("part-2.parquet", MESSAGES[6:9])
+    deliver("part-3.parquet", MESSAGES[9:])
     assert run() == len(MESSAGES)
     assert run() == len(MESSAGES)
     streamed = collections.Counter((r.kafka_partition, r.kafka_offset, r.value, r.route)
