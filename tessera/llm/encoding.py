@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+from collections.abc import Callable, Hashable
 
 import numpy as np
 import pyarrow as pa
@@ -101,10 +101,26 @@ def _distinct_words(texts: list[str]) -> tuple[pa.ListArray, pa.DictionaryArray,
     return cut, coded, coded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
 
-@lru_cache(maxsize=2)
+_kept: dict = {}
+
+
+def kept_in_worker(key: Hashable, make: Callable):
+    """What ``make`` returns, kept by a Python worker from task to task. A worker keeps only the last thing
+    asked for, so tables of one operator don't take memory from the next."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def drop_kept() -> None:
+    """Free what earlier tasks of this worker kept, before a task that needs much memory itself."""
+    _kept.clear()
+
+
 def text_encoder(path: str) -> TextEncoder:
-    """One encoder per file and Python worker, kept from task to task."""
-    return TextEncoder(path)
+    """One encoder per file and Python worker."""
+    return kept_in_worker(("encoder", path), lambda: TextEncoder(path))
 
 
 def slices(texts: list[str | None], chars: int = 2_000_000):

@@ -10,9 +10,7 @@ entry. Runs and windows at the start of a text are shorter, so that short texts
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
-
-from tessera.plans.tables import table
+from pyspark.sql import Column, DataFrame, functions as F
 
 # The first group is the piece; the match itself moves on by a short word or by one character.
 PIECE = r"(?=(\S{1,8}+))(?:(?<!\S)\S{1,8}+(?!\S)|\S)"
@@ -59,42 +57,9 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(both == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / both)
 
 
-def with_next(docs: DataFrame, parts: int | None = None) -> tuple[DataFrame, Window]:
-    """Deal ``docs`` (``doc_id``, ``text``) into ranges of ids so that ``lead`` over the returned
-    window finds the next row by ``doc_id`` and then text, and after the last row the first.
-
-    Each range also holds the first row of the next one, marked ``guest``; drop those rows at
-    the end. Null ids come first. Ids should be mostly unique, as rows that share one stay
-    in one range.
-    """
-    docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("at"))
-    parts = parts or min(2000, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cuts = docs.agg(F.min("at"), F.percentile_approx("at", [k / parts for k in range(1, parts)] or [0.5], 10_000)).first()
-    starts = sorted({cuts[0], *cuts[1]}) if cuts[1] else [0]
-    own = F.size(F.filter(F.lit(starts), lambda s: s <= F.col("at"))) - 1
-    before = F.pmod(own - 1, F.lit(len(starts)))
-    guest = F.struct(before.alias("part"), F.lit(True).alias("guest"))
-    home = F.struct(own.alias("part"), F.lit(False).alias("guest"))
-    dealt = docs.select("*", F.inline(F.when(F.col("at").isin(starts), F.array(home, guest)).otherwise(F.array(home))))
-    return dealt, Window.partitionBy("part").orderBy("guest", "at", "text")
-
-
-def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of ``documents`` and of edited copies, in which the last quarter of a text
-    gives way to the start of the next document, and how alike they are to the original.
-
-    Null texts count as empty. One row per row of the table.
-    """
-    dealt, following = with_next(table(spark, tables_dir, "documents").withColumn("text", F.coalesce("text", F.lit(""))))
-    n_chars, quarter = F.length("text"), F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.left("text", n_chars - quarter), F.left(F.lead("text").over(following), quarter))
-    prints = (dealt.withColumn("edited", edited)
-              .withColumns({"entries": winnow(F.col("text")), "edited_entries": winnow(F.col("edited")),
-                            "n_chars": n_chars.cast("long"), "edited_sha256": F.sha2("edited", 256)}))
-    hashed = prints.withColumns({"own": entry_hashes(F.col("entries")), "changed": entry_hashes(F.col("edited_entries"))})
-    compared = hashed.withColumn("next", F.lead("own").over(following)).where(~F.col("guest"))
-    joined = lambda hashes: F.array_join(F.transform(hashes, F.hex), ",")
-    return compared.select(
-        "doc_id", "n_chars", "edited_sha256", joined("own").alias("fingerprint"), joined("changed").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
-        entry_positions(F.col("entries")).alias("positions"))
+def compare_texts(df: DataFrame, text: str = "text", other: str = "other") -> DataFrame:
+    """Add the fingerprints of two text columns (``entries``, ``other_entries``), the hashes in them (``own``,
+    ``others``) and how alike they are (``near``, 0 to 1). Equal texts, also null and empty ones, are alike by 1."""
+    found = df.withColumns({"entries": winnow(F.col(text)), "other_entries": winnow(F.col(other))})
+    hashed = found.withColumns({"own": entry_hashes(F.col("entries")), "others": entry_hashes(F.col("other_entries"))})
+    return hashed.withColumn("near", likeness(F.col("own"), F.col("others")))

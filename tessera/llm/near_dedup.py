@@ -283,11 +283,10 @@ def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     Rows are told apart by a hash of id and text, so null and repeated ids do no harm. Which row
     of a group stays is arbitrary, but the same in every run.
     """
-    keys = {"_row": F.xxhash64("doc_id", "text"), "_twin": F.xxhash64(F.lit(1), "doc_id", "text")}
-    keyed = docs.withColumns(keys)
-    kept = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), similarity).where("keep")
-    return (keyed.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi")
-            .dropDuplicates(["_row", "_twin"]).select(*docs.columns))
+    row = F.xxhash64("doc_id", "text").alias("row")
+    whole = docs.select(row, F.xxhash64(F.lit(1), "doc_id", "text").alias("twin"), F.struct(*docs.columns).alias("doc"))
+    kept = near_duplicates(docs.select(row.alias("doc_id"), "text"), similarity).where("keep")
+    return whole.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").dropDuplicates(["row", "twin"]).select("doc.*")
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,14 +138,15 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None, least_sco
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, like ``[email]``. Spans that
     overlap become one. Other columns and rows stay as they are; a null text stays null."""
-    found = find_personal_data(docs)
+    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("whole"), "text"))
     text, spans = F.col("text"), F.col("spans")
     reached = lambda n: F.coalesce(F.array_max(F.slice(spans["end"], F.lit(1), n)), F.lit(0))
     pieces = F.transform(spans, lambda s, i: F.when(s["start"] >= reached(i), F.concat(
         F.substring(text, reached(i) + 1, s["start"] - reached(i)), F.lit("["), s["kind"], F.lit("]"))).otherwise(""))
     rest = F.substring(text, reached(F.size(spans)) + 1, F.length(text))
     changed = F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(text)
-    return found.withColumn("text", changed).select(*docs.columns)
+    columns = (F.col("text" if c == "text" else f"whole.`{c}`").alias(c) for c in docs.columns)
+    return found.withColumn("text", changed).select("whole", "text").select(*columns)
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:

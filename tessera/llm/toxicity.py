@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm.encoding import slices
+from tessera.llm.encoding import drop_kept, slices
 from tessera.llm.near_dedup import SIMILARITY, shingle_sets, signatures
 from tessera.llm.samples import fold, labelled_ids
 from tessera.plans.tables import table
@@ -30,6 +30,7 @@ from tessera.plans.tables import table
 DIMENSIONS = 1 << 18
 STEMS = (4, 5, 6, 7)
 SAMPLE_PER_CLASS = 800
+LONGEST_SAMPLE = 200_000  # characters
 THRESHOLD = 0.5
 RUN_STEMS = (1, 2, 3, 4)
 # Thai, Lao, Burmese, Khmer, kana and Chinese characters, with their vowel signs.
@@ -233,11 +234,12 @@ def fit_chain(texts: list[str], toxic: list[int], rounds: int = 50, rate: float
     return chain
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Chain:
+def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, longest: int = LONGEST_SAMPLE) -> Chain:
     """Fit on whole texts of at most ``per_class`` toxic and as many clean documents, taken from
-    the training folds of ``labels`` (``doc_id``, ``toxic``)."""
+    the training folds of ``labels`` (``doc_id``, ``toxic``). Texts of more than ``longest`` characters are not
+    used for fitting, so what the driver gets is bounded."""
     chosen = labelled_ids(labels, "toxic", per_class)
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= longest)
             .orderBy("doc_id", "text").select("text", "label").collect())
     return fit_chain([r["text"] for r in rows], [r["label"] for r in rows])
 
@@ -272,6 +274,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD)
     model = docs.sparkSession.sparkContext.broadcast(chain)  # of fixed size
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         scorer = Scorer(model.value)
         ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
@@ -294,6 +297,7 @@ def keep_clean(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> D
     model, at = docs.sparkSession.sparkContext.broadcast(chain), docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         scorer = Scorer(model.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(at).to_pylist()]

@@ -9,8 +9,6 @@ and of word numbers, never texts or one row per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -20,14 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.encoding import slices, tokenizer_file
+from tessera.llm.encoding import kept_in_worker, slices, tokenizer_file
 from tessera.plans.tables import table
 
 BLOCK_CHARS = 8_000_000
 TABLE_WORDS = 300_000
+PORTION_WORDS = 4096
 
 
-@lru_cache(maxsize=2)
 def _tokenizer(path: str) -> Tokenizer:
     made = Tokenizer.from_file(path)
     made.no_truncation()
@@ -35,6 +33,12 @@ def _tokenizer(path: str) -> Tokenizer:
     return made
 
 
+def _pieces(path: str) -> pa.Array:
+    """The text of every token id."""
+    made = _tokenizer(path)
+    return pa.array([made.id_to_token(i) for i in range(made.get_vocab_size())])
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Integers as compressed bytes, those of equal weight side by side."""
     return pa.compress(values.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
@@ -85,18 +89,20 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                     "words": pa.array([pa.compress(text, codec="zstd", asbytes=True)], pa.binary())})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, known = _tokenizer(tokenizer), {}
+        made, known = kept_in_worker(("words", tokenizer), lambda: _tokenizer(tokenizer)), {}
         for row in (row for batch in batches for row in batch.to_pylist()):
             words = pa.decompress(row["words"], row["size"], codec="zstd", asbytes=True).decode().split(" ")
             if len(known) > TABLE_WORDS:
                 known.clear()
             new = [w for w in words if w not in known]
-            known.update(zip(new, (e.ids for e in made.encode_batch_fast(new, add_special_tokens=False))))
+            for a in range(0, len(new), PORTION_WORDS):  # what the tokenizer returns takes far more memory than the ids
+                own = new[a:a + PORTION_WORDS]
+                known.update(zip(own, [np.array(e.ids, "<u4").tobytes() for e in made.encode_batch_fast(own, add_special_tokens=False)]))
             ids = [known[w] for w in words]
-            flat = np.fromiter(chain.from_iterable(ids), "<u4")
+            flat = np.frombuffer(b"".join(ids), "<u4")
             yield pa.RecordBatch.from_pydict({
                 "block": [row["block"]], "part": [row["part"]], "n_words": [len(ids)], "n_ids": [len(flat)],
-                "sizes": pa.array([_pack(np.fromiter(map(len, ids), "<u4"))], pa.binary()),
+                "sizes": pa.array([_pack(np.fromiter(map(len, ids), "<u4") // 4)], pa.binary()),
                 "ids": pa.array([_pack(flat)], pa.binary())})
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,8 +137,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     does. The table of pieces is the vocabulary, whose size is fixed."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = _tokenizer(tokenizer)
-        pieces = pa.array([made.id_to_token(i) for i in range(made.get_vocab_size())])
+        pieces = kept_in_worker(("pieces", tokenizer), lambda: _pieces(tokenizer))
         for batch in batches:
             ids = batch.column(1)
             found = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), pieces.take(ids.flatten()))
