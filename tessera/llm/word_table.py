@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 from tessera.llm.encoding import kept_in_worker, slices, tokenizer_file
 from tessera.plans.tables import table
 
-BLOCK_CHARS = 8_000_000
-TABLE_WORDS = 300_000
+BLOCK_CHARS = 4_000_000
+TABLE_WORDS = 150_000
 PORTION_WORDS = 4096
 
 
@@ -39,6 +39,11 @@ def _pieces(path: str) -> pa.Array:
     return pa.array([made.id_to_token(i) for i in range(made.get_vocab_size())])
 
 
+def _free_unused() -> None:
+    """Return what Arrow has freed to the system, as other workers need it while this one waits."""
+    pa.default_memory_pool().release_unused()
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Integers as compressed bytes, those of equal weight side by side."""
     return pa.compress(values.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
@@ -67,6 +72,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int):
             yield (number, batch.column(0).slice(a, b - a), np.diff(words.offsets.to_numpy()), coded, order,
                    np.searchsorted(part[order], np.arange(parts + 1)))
             number += 1
+            _free_unused()
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -104,6 +110,8 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 "block": [row["block"]], "part": [row["part"]], "n_words": [len(ids)], "n_ids": [len(flat)],
                 "sizes": pa.array([_pack(np.fromiter(map(len, ids), "<u4") // 4)], pa.binary()),
                 "ids": pa.array([_pack(flat)], pa.binary())})
+        known.clear()
+        _free_unused()
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, ids, sizes, words, order, _ in _blocks(batches, parts):
@@ -115,6 +123,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 "codes": pa.array([_pack(place[words.indices.to_numpy()])], pa.binary())})
 
     def restore(entries: pa.Table, texts: pa.Table) -> pa.Table:
+        _free_unused()
         rows = sorted(entries.to_pylist(), key=lambda row: row["part"])
         lengths = np.concatenate([_unpack(row["sizes"], row["n_words"]) for row in rows])
         flat = np.concatenate([_unpack(row["ids"], row["n_ids"]) for row in rows]).astype("i4")
@@ -143,6 +152,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
             found = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), pieces.take(ids.flatten()))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, pc.binary_join(found, " ")],
                                              names=["doc_id", "ids", "text"])
+            _free_unused()
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
