@@ -75,8 +75,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int):
             _free_unused()
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """The token ids of every document: ``doc_id`` and ``ids``, an array of integers.
+def _decode(ids: pa.ListArray, tokenizer: str) -> pa.Array:
+    """The pieces of each list of ids joined by spaces, looked up in the worker's table of pieces."""
+    pieces = kept_in_worker(("pieces", tokenizer), lambda: _pieces(tokenizer))
+    return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), pieces.take(ids.flatten())), " ")
+
+
+def encode_documents(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
+    """The token ids of every document: ``doc_id`` and ``ids``, an array of integers; with ``decoded`` also
+    ``text``, as ``decode_documents`` returns it, which saves handing the ids to another Python worker.
 
     A null text counts as empty and has no ids. Repeated rows stay. ``docs`` is read twice
     and must give its rows in the same order both times, as a stored table does.
@@ -131,14 +138,15 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         sizes = texts["sizes"].combine_chunks().flatten().to_numpy()
         ids = known.take(pa.array(_unpack(texts["codes"][0].as_py(), int(sizes.sum()))))
         ends = ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
-        return pa.table({"doc_id": texts["doc_id"].combine_chunks().flatten(),
-                         "ids": pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), ids.flatten())})
+        found = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), ids.flatten())
+        columns = {"doc_id": texts["doc_id"].combine_chunks().flatten(), "ids": found}
+        return pa.table({**columns, "text": _decode(found, tokenizer)} if decoded else columns)
 
     encoded = (docs.mapInArrow(distinct, "part long, block long, size long, words binary").repartition(parts, "part")
                .mapInArrow(encode, "block long, part long, n_words long, n_ids long, sizes binary, ids binary"))
     coded = docs.mapInArrow(positions, "block long, doc_id array<long>, sizes array<int>, codes binary")
     return (encoded.groupBy("block").cogroup(coded.groupBy("block"))
-            .applyInArrow(restore, "doc_id long, ids array<int>"))
+            .applyInArrow(restore, "doc_id long, ids array<int>" + ", text string" * decoded))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -146,12 +154,8 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     does. The table of pieces is the vocabulary, whose size is fixed."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = kept_in_worker(("pieces", tokenizer), lambda: _pieces(tokenizer))
         for batch in batches:
-            ids = batch.column(1)
-            found = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), pieces.take(ids.flatten()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pc.binary_join(found, " ")],
-                                             names=["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decode(batch.column(1), tokenizer)], names=["doc_id", "ids", "text"])
             _free_unused()
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
@@ -161,7 +165,7 @@ def encoding_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode ``documents``: token counts, and digests of the ids (decimal, joined
     by spaces) and of the decoded text."""
     path = tokenizer_file("word_bpe_49k.json")
-    decoded = decode_documents(encode_documents(table(spark, tables_dir, "documents"), path), path)
+    decoded = encode_documents(table(spark, tables_dir, "documents"), path, decoded=True)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
