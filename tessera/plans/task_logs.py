@@ -23,6 +23,14 @@ def failures_in_tree(spark: SparkSession, root: str, needle: str = FAILURE, patt
     return failures(read_tree(spark, root, pattern), needle)
 
 
+def failures_by_folder(spark: SparkSession, root: str, needle: str = FAILURE, pattern: str = "*.log*", levels: int = 2) -> DataFrame:
+    """Lines and failure lines of the log files below ``root``, per ``folder``: the last ``levels`` folders of a
+    file's path. Compressed files are read too, so rotated logs count. One aggregate, combined before its shuffle."""
+    folder = F.regexp_extract("log_path", rf"((?:[^/]+/){{{levels - 1}}}[^/]+)/[^/]*\z", 1).alias("folder")
+    return read_tree(spark, root, pattern).groupBy(folder).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("line").contains(needle)).alias("failures"))
+
+
 def tries(lines: DataFrame, needle: str = FAILURE) -> DataFrame:
     """One row per try of a task run: ``dag``, ``task``, ``run``, ``attempt`` and whether it ``failed``. A try
     is a log file ``DAG/TASK/RUN/N.log``; lines of other files are ignored."""

@@ -7,6 +7,7 @@ import gzip
 from pyspark.sql import functions as F
 
 from tessera.operators.reshape import flag_group_max, pivot_tags, segment
+from tessera.plans import task_logs
 from tessera.sources import (
     month_range, read_csv, read_lines, read_months, read_records, read_tree, register, write_csv,
 )
@@ -78,3 +79,14 @@ def test_reshape_helpers(spark):
     flags = flag_group_max(spark.createDataFrame([("a", 1), ("a", 3), ("a", 3), ("b", None)], "k string, v int"), ["k"], "v")
     assert sorted((r.k, r.v or 0, r.is_max) for r in flags.collect()) == [
         ("a", 1, False), ("a", 3, True), ("a", 3, True), ("b", 0, False)]
+
+
+def test_failures_by_folder_reads_rotated_logs(spark, tmp_path):
+    failed = f"[2024-01-01] {task_logs.FAILURE} 7\n"  # made-up log lines
+    for folder, name, text in (("a/load", "1.log", failed + "fine\n"), ("a/load", "1.log.gz", failed), ("b/load", "1.log", "fine\n"),
+                               ("b/load", "notes.txt", failed), ("b/empty", "1.log", "")):
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    got = {tuple(r) for r in task_logs.failures_by_folder(spark, str(tmp_path)).collect()}
+    assert got == {("a/load", 3, 2), ("b/load", 1, 0)}
+    assert {tuple(r) for r in task_logs.failures_by_folder(spark, str(tmp_path), levels=1).collect()} == {("load", 4, 2)}
