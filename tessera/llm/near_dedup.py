@@ -29,6 +29,7 @@ from tessera.session import work_path
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 6
+BLOCK_SHINGLES = 200_000
 _MARKS = re.compile(r"\W+")
 _ELEMENT_BITS = 44
 
@@ -144,21 +145,21 @@ def _shingles(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(read, "node long, shingles binary")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose shingle sets have at least that Jaccard similarity."""
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the Jaccard ``similarity`` of their shingle sets."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            found = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = (np.frombuffer(s.as_buffer(), "<u4") for s in (x, y))
                 both = np.sort(np.concatenate([x, y]))
                 common = int((both[1:] == both[:-1]).sum())
-                keep.append(common >= least * (len(both) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                found.append(common / max(1, len(both) - common))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
     of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_shingles"))
     return (pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_shingles", "b_shingles")
-            .mapInArrow(verify, "a long, b long"))
+            .mapInArrow(compare, "a long, b long, similarity double"))
 
 
 def _common(x: list[np.ndarray], y: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -193,9 +194,36 @@ def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
     return pairs
 
 
-def _linked_in_blocks(entries: DataFrame, sets: DataFrame, least: float, block: int = 512) -> DataFrame:
-    """Links between the outsiders of large buckets and all their members. Both are dealt into
-    blocks, a task compares two blocks at a time and returns only what connects them."""
+def _blocks(placed: DataFrame, reach: float, block: int) -> tuple[DataFrame, DataFrame]:
+    """The block of every member of large buckets, and the pairs of blocks (``i``, ``j``) between
+    which there may be links.
+
+    ``placed`` has each member's ``distance`` to one member of its bucket, the pivot. Jaccard
+    distances obey the triangle inequality: two members at most ``reach`` apart have distances to
+    the pivot that differ by at most ``reach``. A block holds members at about one distance, with
+    about ``block`` shingles in all, so most blocks are ruled out by their distances alone. A group
+    of more than ``block`` shingles has blocks of its own, which are not compared with each other.
+    """
+    steps = 50
+    large = placed.groupBy("bucket", "group").agg((F.sum("size") > block).alias("large"))
+    part = F.when(F.col("large"), F.col("group").cast("string")).otherwise("").alias("part")
+    members = placed.join(large, ["bucket", "group"]).select(
+        "bucket", "node", "group", part, F.floor(F.col("distance") * steps).cast("int").alias("step"), "size")
+    counts = members.groupBy("bucket", "part", "step").agg(
+        F.ceil(F.greatest(F.sum("size") / block, F.count("*") / 1024)).cast("int").alias("blocks"))
+    name = lambda number: F.struct("part", "step", number.alias("number"))
+    members = members.join(counts, ["bucket", "part", "step"]).select(
+        "bucket", "node", "group", name(F.pmod(F.xxhash64("node"), "blocks").cast("int")).alias("block"))
+    every = counts.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    one, other = (every.select("bucket", name(F.col("number")).alias(side)) for side in "ij")
+    near = F.abs(F.col("i.step") - F.col("j.step")) <= int(np.ceil(reach * steps)) + 1
+    apart = (F.col("i.part") != F.col("j.part")) | (F.col("i.part") == "")
+    return members, one.join(other, "bucket").where((F.col("i") <= F.col("j")) & near & apart)
+
+
+def _linked_in_blocks(entries: DataFrame, sets: DataFrame, least: float, block: int) -> DataFrame:
+    """Links between the groups of large buckets. A task compares two blocks of members at a time
+    and returns only what connects them."""
     def link(rows: pa.Table) -> pa.Table:
         lead = rows["lead"].to_numpy()
         node, group = rows["node"].to_numpy(), rows["group"].to_numpy()
@@ -209,17 +237,18 @@ def _linked_in_blocks(entries: DataFrame, sets: DataFrame, least: float, block:
         return pa.table({"a": pa.array([node[x[i]] for i, _ in pairs], pa.int64()),
                          "b": pa.array([node[y[j]] for _, j in pairs], pa.int64())})
 
-    blocks = lambda n: F.ceil(F.col(n) / block).cast("int")
-    own, every = lambda n: F.pmod(F.xxhash64("node"), blocks(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-    known = entries.join(sets, "node")
-    leading = known.where("outsider").withColumns({"i": own("outsiders"), "lead": F.lit(True)}).withColumn("j", every("n"))
-    others = known.withColumns({"j": own("n"), "lead": F.lit(False)}).withColumn("i", every("outsiders"))
-    columns = ("bucket", "i", "j", "lead", "node", "group", "shingles")
-    return (leading.select(*columns).unionAll(others.select(*columns)).groupBy("bucket", "i", "j")
-            .applyInArrow(link, "a long, b long"))
+    pivots = entries.where(~F.col("outsider")).groupBy("bucket").agg(F.min("node").alias("a"))
+    known = entries.join(pivots, "bucket").withColumnRenamed("node", "b")
+    distances = _similarities(known.select("a", "b").distinct(), sets).select("a", "b", (1 - F.col("similarity")).alias("distance"))
+    placed = known.join(distances, ["a", "b"]).select("bucket", F.col("b").alias("node"), "group", "size", "distance")
+    members, pairs = _blocks(placed, 1 - least, block)
+    sides = [members.withColumnRenamed("block", side).join(pairs, ["bucket", side])
+             .select("bucket", "i", "j", F.lit(side == "i").alias("lead"), "node", "group") for side in "ij"]
+    return sides[0].unionAll(sides[1]).join(sets, "node").groupBy("bucket", "i", "j").applyInArrow(link, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, small: int = 32) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, small: int = 32,
+                    block: int = BLOCK_SHINGLES) -> DataFrame:
     """The duplicate group of every document: ``doc_id``, ``group_id`` (the least id of the
     group) and ``keep``, true for one document of each group.
 
@@ -228,8 +257,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, small: int
     ones, are one node from the start. In each band's buckets one leader is compared with all
     others, which links large groups of copies at a comparison each. Where a bucket does not
     hang together after that, the members outside its largest group are compared with all
-    others, in blocks if there are more than ``small`` members. So no pair of a bucket is left
-    out unless it is connected already. Documents with a null id cannot be told apart; they
+    others. If there are more than ``small`` members, that is done in blocks of about ``block``
+    shingles, and only between blocks that are near enough to hold a link. So no pair of a bucket
+    is left out unless it is connected already or too far apart. Documents with a null id cannot be told apart; they
     have a null group and are kept. Repeated rows share a group, and all rows of the kept id
     are kept.
     """
@@ -245,7 +275,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, small: int
         alike = F.least("size", "a_size") >= similarity * F.greatest("size", "a_size")
         pairs = (entries.join(leading, "bucket").where((F.col("group") != F.col("a_group")) & alike)
                  .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-        return _similar(pairs, sets, similarity)
+        return _similarities(pairs, sets).where(F.col("similarity") >= similarity).select("a", "b")
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(_sketches(docs.where("doc_id is not null")), "sketches")
@@ -266,12 +296,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, small: int
               .select("bucket", "n", (F.col("n") - F.col("top.n")).alias("outsiders"), F.col("top.group").alias("most")).where("outsiders > 0"))
     open_ = stored(marked.join(spread, "bucket").withColumn("outsider", F.col("group") != F.col("most")), "open")
     few, many = open_.where(F.col("n") <= small), open_.where(F.col("n") > small)
-    more = stored(compared(few, few.where("outsider")).unionAll(_linked_in_blocks(many, sets, similarity)), "more_links")
+    more = stored(compared(few, few.where("outsider")).unionAll(_linked_in_blocks(many, sets, similarity, block)), "more_links")
     groups = stored(connected_components(links.unionAll(more)), "all_groups")
 
     member = (sketches.select("doc_id", "node").join(groups, "node", "left")
               .select("doc_id", F.coalesce("component", "node").alias("group")))
-    least = member.groupBy("group").agg(F.min("doc_id").alias("group_id"))
+    least = stored(member.groupBy("group").agg(F.min("doc_id").alias("group_id")), "least")  # so that Spark can split the join of a large group
     grouped = member.join(least, "group").select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("keep"))
     return grouped.unionAll(docs.where("doc_id is null").select(
         "doc_id", F.lit(None).cast("long").alias("group_id"), F.lit(True).alias("keep")))
