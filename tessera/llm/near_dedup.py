@@ -13,7 +13,7 @@ as in the decision, and one in which repeated shingles weigh more. For other tex
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -221,9 +221,10 @@ def _blocks(placed: DataFrame, reach: float, block: int) -> tuple[DataFrame, Dat
     return members, one.join(other, "bucket").where((F.col("i") <= F.col("j")) & near & apart)
 
 
-def _linked_in_blocks(entries: DataFrame, sets: DataFrame, least: float, block: int) -> DataFrame:
+def _linked_in_blocks(entries: DataFrame, sets: DataFrame, least: float, block: int,
+                      stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Links between the groups of large buckets. A task compares two blocks of members at a time
-    and returns only what connects them."""
+    and returns only what connects them. Steps are ``stored``, which keeps the plans small."""
     def link(rows: pa.Table) -> pa.Table:
         lead = rows["lead"].to_numpy()
         node, group = rows["node"].to_numpy(), rows["group"].to_numpy()
@@ -240,8 +241,9 @@ def _linked_in_blocks(entries: DataFrame, sets: DataFrame, least: float, block:
     pivots = entries.where(~F.col("outsider")).groupBy("bucket").agg(F.min("node").alias("a"))
     known = entries.join(pivots, "bucket").withColumnRenamed("node", "b")
     distances = _similarities(known.select("a", "b").distinct(), sets).select("a", "b", (1 - F.col("similarity")).alias("distance"))
-    placed = known.join(distances, ["a", "b"]).select("bucket", F.col("b").alias("node"), "group", "size", "distance")
-    members, pairs = _blocks(placed, 1 - least, block)
+    placed = known.join(stored(distances, "distances"), ["a", "b"]).select("bucket", F.col("b").alias("node"), "group", "size", "distance")
+    members, pairs = _blocks(stored(placed, "placed"), 1 - least, block)
+    members, pairs = stored(members, "members"), stored(pairs, "block_pairs")
     sides = [members.withColumnRenamed("block", side).join(pairs, ["bucket", side])
              .select("bucket", "i", "j", F.lit(side == "i").alias("lead"), "node", "group") for side in "ij"]
     return sides[0].unionAll(sides[1]).join(sets, "node").groupBy("bucket", "i", "j").applyInArrow(link, "a long, b long")
@@ -296,7 +298,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, small: int
               .select("bucket", "n", (F.col("n") - F.col("top.n")).alias("outsiders"), F.col("top.group").alias("most")).where("outsiders > 0"))
     open_ = stored(marked.join(spread, "bucket").withColumn("outsider", F.col("group") != F.col("most")), "open")
     few, many = open_.where(F.col("n") <= small), open_.where(F.col("n") > small)
-    more = stored(compared(few, few.where("outsider")).unionAll(_linked_in_blocks(many, sets, similarity, block)), "more_links")
+    more = stored(compared(few, few.where("outsider")).unionAll(_linked_in_blocks(many, sets, similarity, block, stored)), "more_links")
     groups = stored(connected_components(links.unionAll(more)), "all_groups")
 
     member = (sketches.select("doc_id", "node").join(groups, "node", "left")
