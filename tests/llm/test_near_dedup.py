@@ -16,22 +16,6 @@ def test_repeated_lines_do_not_hide_copies(spark):
     assert {r.doc_id: r.group_id for r in groups} == {i: i - i % 2 for i in range(40)}
 
 
-def test_blocks_too_far_apart_are_not_compared(spark):
-    rows = [("b", k, 1, 100, 0.0) for k in range(40)] + [("b", 100 + k, 2, 100, 0.35) for k in range(40)]
-    rows += [("b", 200 + k, 200 + k, 100, 0.15 + 0.02 * k) for k in range(10)]
-    placed = spark.createDataFrame(rows, "bucket string, node long, group long, size long, distance double")
-    members, pairs = near_dedup._blocks(placed, 0.2, 1000)
-    block = {r.node: r.block for r in members.collect()}
-    compared = {frozenset((r.i, r.j)) for r in pairs.collect()}
-    assert len(block) == 90
-    for node, group, distance in ((r[1], r[2], r[4]) for r in rows):
-        for other, its_group, its_distance in ((r[1], r[2], r[4]) for r in rows):
-            if group != its_group and abs(distance - its_distance) <= 0.2:
-                assert frozenset((block[node], block[other])) in compared
-            if {group, its_group} <= {1, 2}:  # within a large group, or two large groups far apart
-                assert frozenset((block[node], block[other])) not in compared
-
-
 def test_families_in_one_bucket(spark):
     rng, rows = np.random.default_rng(5), []
     base = [f"w{k}" for k in rng.integers(0, 10**6, 300)]
@@ -39,5 +23,5 @@ def test_families_in_one_bucket(spark):
         own = base[:250] + [f"f{family}x{k}" for k in range(50)]
         rows += [(family * 100 + copy, " ".join([*own, f"c{copy}", f"d{family}"])) for copy in range(60)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    groups = near_dedup.near_duplicates(frame, small=2, block=3000).collect()
+    groups = near_dedup.near_duplicates(frame, small=2).collect()
     assert {r.doc_id: r.group_id for r in groups} == {i: i - i % 100 for i, _ in rows}
