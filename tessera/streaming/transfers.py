@@ -104,7 +104,8 @@ def start_hourly_alerts(messages: DataFrame, out: str, checkpoint: str, threshol
     state before it and stores the same table again, so no message is dropped or counted twice.
     """
     def store(table: DataFrame, batch: int) -> None:
-        table.coalesce(1).write.mode("overwrite").parquet(f"{out}/batch={batch}")
+        # One file a year. Merging the partitions instead would count all of them in one task, with the memory of all.
+        table.repartition(F.year("hour")).write.mode("overwrite").parquet(f"{out}/batch={batch}")
 
     writer = hourly_alerts(messages, threshold).writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

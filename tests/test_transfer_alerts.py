@@ -40,6 +40,19 @@ def test_late_messages_and_restarts_keep_every_count(spark, tmp_path):
     assert counted(message(6, 0, 899.99), message(7, 61, 1000), message(7, 61, 1000))[:2] == [(first, 1, 2, 0, 100 / 3), (second, 2, 1, 0, 200 / 3)]
 
 
+def test_each_part_of_the_counts_has_a_task_of_its_own(spark, tmp_path):
+    rows = [message(i, 60 * i, 950) for i in range(500)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(tmp_path / "transfer_messages.parquet"))
+    query = transfers.start_hourly_alerts(transfers.message_stream(spark, str(tmp_path)), str(tmp_path / "hours"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    status = spark.sparkContext.statusTracker()
+    stages = {i for job in status.getJobIdsForGroup(str(query.runId)) for i in status.getJobInfo(job).stageIds}
+    tasks = [status.getStageInfo(i).numTasks for i in stages]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts > 1 and sorted(tasks) == [1, parts, parts]  # read, count, write
+    assert transfers.latest_alerts(spark, str(tmp_path / "hours")).count() == 500
+
+
 def test_only_the_named_table_is_read(spark, tmp_path):
     for name in ("transfer_messages", "transfer_messages_old"):
         spark.createDataFrame([message(i, i, 5) for i in range(10)], SCHEMA).write.parquet(str(tmp_path / f"{name}.parquet"))
