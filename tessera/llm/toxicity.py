@@ -102,6 +102,7 @@ def _scan(steps: np.ndarray) -> np.ndarray:
     rows = -(-n // width)
     padded = np.concatenate([steps, np.broadcast_to(np.eye(2), (rows * width - n, 2, 2))])
     columns = np.ascontiguousarray(padded.reshape(rows, width, 2, 2).transpose(1, 2, 3, 0))
+    del padded
     (a, b), (c, d) = columns[0]
     for (p, q), (r, s) in columns[1:]:
         a, b, c, d = a * p + b * r, a * q + b * s, c * p + d * r, c * q + d * s
@@ -142,9 +143,13 @@ def marginals(scores: np.ndarray, begins: np.ndarray, chain: Chain) -> np.ndarra
 def without_copies(texts: list[list[str]], labels: list[int], similarity: float = SIMILARITY) -> list[int]:
     """The places in ``texts`` of all that are no near-duplicates of an earlier one with the same
     label. Signatures find the candidates, whose sets of shingles are then compared."""
-    text, element, _, _ = shingle_sets(pa.array([" ".join(words) for words in texts], pa.string()))
-    sets = np.split(element, np.cumsum(np.bincount(text, minlength=len(texts)))[:-1])
-    marks = signatures(text, element, np.ones(len(text)), len(texts))
+    joined, sets, marks = [" ".join(words) for words in texts], [], []
+    for a, b in slices(joined, 500_000):
+        text, element, _, _ = shingle_sets(pa.array(joined[a:b], pa.string()))
+        sets += np.split(element, np.cumsum(np.bincount(text, minlength=b - a))[:-1])
+        marks.append(signatures(text, element, np.ones(len(text)), b - a))
+    marks = np.concatenate(marks) if marks else marks
+    pa.default_memory_pool().release_unused()
     kept: dict[int, list[int]] = {0: [], 1: []}
     for i, (own, label) in enumerate(zip(sets, labels)):
         before = np.array(kept[label], int)
@@ -198,7 +203,8 @@ def _runs(texts: list[list[str]], toxic: list[int], size: int = 40, every: int =
 def fit_chain(texts: list[str], toxic: list[int], rounds: int = 50, rate: float = 0.3,
               decay: float = 0.02) -> Chain:
     """Maximise the likelihood of the derived word labels by adaptive gradient steps."""
-    runs = list(_runs([split_words(t) for t in texts], toxic))
+    shared: dict[str, str] = {}  # equal words are one string, as the driver holds them all
+    runs = list(_runs([[shared.setdefault(w, w) for w in split_words(t)] for t in texts], toxic))
     tags = np.array([t for _, own, _ in runs for t in own], int)
     chain = Chain(np.zeros(DIMENSIONS), np.zeros((2, 2)), np.zeros(2))
     if not tags.any():
@@ -209,6 +215,7 @@ def fit_chain(texts: list[str], toxic: list[int], rounds: int = 50, rate: float
     features = np.array([_features(w) for w in known])
     lengths = np.array([len(words) for words, _, _ in runs])
     worth = np.array([w for _, _, w in runs], float)
+    del runs, shared
     begins, weight = np.cumsum(lengths) - lengths, np.repeat(worth, lengths)
     inner = np.ones(len(at), bool)
     inner[begins] = False
@@ -226,6 +233,7 @@ def fit_chain(texts: list[str], toxic: list[int], rounds: int = 50, rate: float
         slopes = (np.bincount(features.ravel(), np.repeat(gap, features.shape[1]), DIMENSIONS),
                   counted - pairs.sum(0),
                   started - np.array([worth @ (1 - chance[begins]), worth @ chance[begins]]))
+        del ahead, behind, steps, both, chance, pairs, gap  # else they stay beside those of the next step
         for value, slope, mean in zip((chain.weights, chain.moves, chain.first), slopes, past):
             slope = slope - decay * value
             mean += 0.1 * (slope ** 2 - mean)
