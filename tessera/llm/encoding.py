@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 # A cut before a space is only safe if that space does not stand inside a run of white space.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-# Letters and the marks after them; an apostrophe may start a piece of its own.
-_LETTERS_MARKS = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+# Latin letters and the marks after them; an apostrophe may start a piece of its own.
+_LETTERS_MARKS = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
+# What the tokenizer returns takes far more memory than the ids, so it gets little text at a time.
+_PORTION_WORDS, _PORTION_CHARS = 4096, 50_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,10 +32,11 @@ class TextEncoder:
     met before, and only new words are encoded. Texts with runs of white space are encoded
     whole. The result equals ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The table is emptied when it holds ``limit`` words, which bounds its memory.
+    When the table holds ``limit`` words, a new one is begun. Words of the table before are taken over
+    when they are met again, and the others go with it, which bounds the memory.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -46,17 +49,23 @@ class TextEncoder:
         self.tab = self.tokenizer.encode("\t", add_special_tokens=False).ids[0]
         self.limit = limit
         self.words: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in done]
+        return [np.array(e.ids, self.dtype).tobytes() for a, b in slices(texts, _PORTION_CHARS)
+                for e in self.tokenizer.encode_batch_fast(texts[a:b], add_special_tokens=False)]
+
+    def _unknown(self, words: Iterable[str]) -> list[str]:
+        """Those of the distinct ``words`` that neither table has. What only the one before has is taken over."""
+        missing = [w for w in words if w not in self.words]
+        self.words.update((w, self.before[w]) for w in missing if w in self.before)
+        return [w for w in missing if w not in self.before]
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of words, each with a space before it, to the table. Letters and the marks
         after them are encoded apart, as the tokenizer does, so known letters serve again."""
         split = {w: m.groups() for w in words if (m := _LETTERS_MARKS.fullmatch(w))}
-        stems = {stem for stem, _ in split.values()}.difference(self.words)
-        self._add_plain(self.letters, list(stems))
+        self._add_plain(self.letters, self._unknown({stem for stem, _ in split.values()}))
         marks = list({tail for _, tail in split.values()})
         tails = dict(zip(marks, self._encode(marks)))
         self.words.update({w: self.words[stem] + tails[tail] for w, (stem, tail) in split.items() if tail})
@@ -66,25 +75,26 @@ class TextEncoder:
         self.words.update(zip(odd, self._encode([f" {w}" for w in odd])))
 
     def _add_plain(self, tokenizer: Tokenizer, words: list[str]) -> None:
-        """Encode words as one text with tabs between them, as the tokenizer never joins a tab with
+        """Encode many words as one text with tabs between them, as the tokenizer never joins a tab with
         a word or with the space after it."""
-        if words:
-            done = tokenizer.encode_batch_fast([" " + "\t ".join(words)], add_special_tokens=False)
+        for start in range(0, len(words), _PORTION_WORDS):
+            own = words[start:start + _PORTION_WORDS]
+            done = tokenizer.encode_batch_fast([" " + "\t ".join(own)], add_special_tokens=False)
             ids, width = np.array(done[0].ids, self.dtype), self.dtype.itemsize
             raw, tabs = ids.tobytes(), (np.flatnonzero(ids == self.tab) * width).tolist()
-            self.words.update(zip(words, [raw[a:b] for a, b in zip([0, *(t + width for t in tabs)], [*tabs, len(raw)])]))
+            self.words.update(zip(own, [raw[a:b] for a, b in zip([0, *(t + width for t in tabs)], [*tabs, len(raw)])]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``self.dtype``."""
         if len(self.words) > self.limit:
-            self.words.clear()
+            self.before, self.words = self.words, {}
         cut, coded, distinct = _distinct_words(texts)
         firsts = [t.split(" ", 1)[0] for t in texts]
         if any(not c or c.isspace() for c in {w[:1] for w in distinct}):
             whole = [bool(_INNER_SPACE.search(t)) for t in texts]
             firsts = [t if k else first for t, k, first in zip(texts, whole, firsts)]
             cut, coded, distinct = _distinct_words(["" if k else t for t, k in zip(texts, whole)])
-        self._learn([w for w in distinct if w not in self.words])
+        self._learn(self._unknown(distinct))
         pool = pa.array([*map(self.words.__getitem__, distinct), *self._encode(firsts)], pa.large_binary())
         starts, codes = cut.offsets.to_numpy(), coded.indices.to_numpy().copy()
         codes[starts[:-1]] = len(distinct) + np.arange(len(texts))  # first words have no space before them
@@ -123,6 +133,18 @@ def text_encoder(path: str) -> TextEncoder:
     return kept_in_worker(("encoder", path), lambda: TextEncoder(path))
 
 
+def text_parts(texts: pa.Array, chars: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+    """Parts of about ``chars`` characters of an Arrow column: the first row's number and the texts, null
+    ones as empty. Only one part at a time is held as Python strings."""
+    ends, start = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        end = min(int(np.searchsorted(ends, done + chars)) + 1, len(texts))
+        yield start, [t or "" for t in texts.slice(start, end - start).to_pylist()]
+        start = end
+        pa.default_memory_pool().release_unused()  # other processes of the machine need it
+
+
 def slices(texts: list[str | None], chars: int = 2_000_000):
     """Ranges ``(start, end)`` over ``texts`` of about ``chars`` characters each."""
     start = total = 0

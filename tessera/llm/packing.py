@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tessera.llm.encoding import slices, text_encoder, tokenizer_file
+from tessera.llm.encoding import text_encoder, text_parts, tokenizer_file
 from tessera.plans.tables import table
 from tessera.session import work_path
 
@@ -37,10 +37,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            rows: list[tuple] = []
-            for a, b in slices(texts):
-                for doc_id, coded in zip(ids[a:b], encoder.encode(texts[a:b])):
+            ids, rows = batch.column(0).to_pylist(), []
+            for start, texts in text_parts(batch.column(1)):
+                for doc_id, coded in zip(ids[start:start + len(texts)], encoder.encode(texts)):
                     tokens = np.append(np.frombuffer(coded, encoder.dtype), encoder.dtype.type(end_id)).astype("<u4")
                     bounds = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
                     if len(tokens) <= capacity:

@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm.encoding import slices, text_encoder, tokenizer_file
+from tessera.llm.encoding import text_encoder, text_parts, tokenizer_file
 from tessera.plans.tables import table
 from tessera.session import work_path
 
@@ -56,10 +56,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                  for kind in ("tokens", "offsets", "docs")]
         tokens, offsets, ids = files
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
             ids.write(batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-            for a, b in slices(texts):
-                coded = encoder.encode(texts[a:b])
+            for _, texts in text_parts(batch.column(1)):
+                coded = encoder.encode(texts)
                 sizes = np.array([len(c) // width + 1 for c in coded], "<i8")
                 offsets.write((at + np.cumsum(sizes) - sizes).astype("<i8").tobytes())
                 tokens.write(b"".join(x for c in coded for x in (c, end)))
